@@ -81,8 +81,9 @@ def parse_amount(c: Column | str) -> Column:
     or values too large for the ledger's type.
     """
     t = normalized_number_text(c)
-    exact = F.when(t.rlike(_DECIMAL), t.try_cast("decimal(38,18)"))
-    return F.round(exact, 2).try_cast("decimal(18,2)")
+    # The cast parses the exact text and rounds half up to the target scale.
+    cents = F.when(t.rlike(_DECIMAL), t.try_cast("decimal(38,2)"))
+    return cents.try_cast("decimal(18,2)")
 
 
 def money_text(c: Column | str) -> Column:

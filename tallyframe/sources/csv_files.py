@@ -37,13 +37,34 @@ def write_csv_folder(df: DataFrame, folder: str) -> str:
     return folder
 
 
+# A quoted empty field is read as this marker and turned back into '' below,
+# because the reader otherwise maps it to null like an unquoted empty field.
+_EMPTY_MARK = "\u0000\u0001empty\u0001\u0000"
+
+
 def read_csv_folder(spark: SparkSession, folder: str, schema: T.StructType, missing_ok: bool = True) -> DataFrame:
-    """Read a headed CSV folder with a fixed schema; a missing folder gives an empty typed table."""
+    """Read a headed CSV folder with a fixed schema; a missing folder gives an empty typed table.
+
+    An unquoted empty field is missing (null); a quoted empty field is the
+    empty string.
+    """
     if not path_exists(spark, folder):
         if missing_ok:
             return spark.createDataFrame([], schema)
         raise FileNotFoundError(folder)
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(folder)
+    raw = (
+        spark.read.schema(schema)
+        .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("emptyValue", _EMPTY_MARK)
+        .csv(folder)
+    )
+    cols = [
+        F.when(F.col(f.name) == F.lit(_EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType) else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def write_expenses(expenses: DataFrame, folder: str) -> str:
