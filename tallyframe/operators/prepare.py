@@ -12,6 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyframe.functions import nan_to_null, round_half_even
 from tallyframe.operators.ordering import consecutive_index, exact_medians, most_frequent
@@ -64,6 +65,22 @@ def remove_duplicates(df: DataFrame, data_cols: list[str], order_cols: list[str]
     return first.select("_row.*")
 
 
+def distinct_first(df: DataFrame, data_cols: list[str], order_cols: list[str]) -> DataFrame:
+    """Distinct rows over ``data_cols`` with the first order key of each, for tables whose values are
+    already normalised (NaN made null), as after filling.
+
+    The group keys are the row's values, so one hash aggregate with a
+    minimum of the order column does it; partial aggregation collapses
+    repeats inside each task before the shuffle.
+    """
+    if len(order_cols) == 1:
+        o = order_cols[0]
+        return df.groupBy(*data_cols).agg(F.min(o).alias(o)).select(
+            *[c for c in df.columns if c in data_cols or c == o])
+    firsts = df.groupBy(*data_cols).agg(F.min(order_key(order_cols)).alias("_ord"))
+    return firsts.select(*[F.col(f"_ord.{c}").alias(c) if c in order_cols else F.col(c) for c in df.columns])
+
+
 def fill_values(
     df: DataFrame,
     numeric_cols: list[str],
@@ -104,12 +121,16 @@ def impute(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     return df.select(*cols)
 
 
-def label_dictionary(df: DataFrame, text_cols: list[str], order_cols: list[str]) -> DataFrame:
+def label_dictionary(
+    df: DataFrame, text_cols: list[str], order_cols: list[str], small: int = 100_000
+) -> DataFrame:
     """(column, value, code, first, n_rows): codes 0, 1, 2, ... by first appearance in order.
 
     Values are counted and their first position found in one partial
-    aggregation; codes come from a distributed consecutive numbering over
-    (column, first position), re-based per column.
+    aggregation. When there are at most ``small`` distinct values in all,
+    the ordered list is numbered as it is read back (one job, bounded by
+    ``small``); otherwise codes come from a distributed consecutive
+    numbering over (column, first position), re-based per column.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in text_cols])
     firsts = (
@@ -119,6 +140,18 @@ def label_dictionary(df: DataFrame, text_cols: list[str], order_cols: list[str])
         .groupBy("column", "value")
         .agg(F.min("_ord").alias("first"), F.count(F.lit(1)).alias("n_rows"))
     )
+    head = firsts.orderBy("column", "first").limit(small + 1).collect()
+    if len(head) <= small:
+        codes, seen = [], {}
+        for r in head:
+            k = seen.get(r["column"], 0)
+            seen[r["column"]] = k + 1
+            codes.append((r["column"], r["value"], k, r["first"], r["n_rows"]))
+        return df.sparkSession.createDataFrame(
+            codes, StructType([
+                StructField("column", StringType()), StructField("value", StringType()),
+                StructField("code", LongType()), firsts.schema["first"], StructField("n_rows", LongType()),
+            ]))
     numbered = consecutive_index(firsts, ["column", "first"], name="_i")
     base = numbered.groupBy("column").agg(F.min("_i").alias("_base"))
     return numbered.join(F.broadcast(base), on="column").select(

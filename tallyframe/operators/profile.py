@@ -54,6 +54,22 @@ def is_missing(df: DataFrame, c: str):
     return col.isNull()
 
 
+def quality_counts(df: DataFrame, cols: list[str]) -> dict:
+    """Rows, missing cells per column and repeated rows, from one grouped aggregate.
+
+    Groups are the distinct rows over ``cols`` (NaN made null); rows are the
+    sum of group sizes, repeats the sum of size - 1, and a column's missing
+    cells the sizes of the groups where it is null.
+    """
+    groups = df.select(*normalized_values(df, cols)).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    r = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("_dups"),
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), F.col("_n"))), F.lit(0)).alias(f"m{i}") for i, c in enumerate(cols)],
+    ).first()
+    return {"rows": r["_rows"], "duplicates": r["_dups"], **{c: r[f"m{i}"] for i, c in enumerate(cols)}}
+
+
 def missing_counts(df: DataFrame, cols: list[str]) -> dict:
     """Row count and missing count per column from one aggregate."""
     row = df.agg(

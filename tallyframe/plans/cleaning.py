@@ -81,14 +81,14 @@ def clean_table(
     base = prepare.nan_as_null(df, data_cols)
 
     # Load and inspect: one aggregate for shape and gaps, one grouped aggregate for repeats.
-    counts = profile.missing_counts(base, data_cols)
+    counts = profile.quality_counts(base, data_cols)
     rows = counts["rows"]
     audit.add("load", "rows", rows)
     audit.add("load", "columns", len(data_cols))
     for c in data_cols:
         audit.add("inspect", "missing", counts[c], column=c)
     audit.add("inspect", "cells", rows * len(data_cols))
-    audit.add("inspect", "duplicates", profile.duplicate_count(base, order_cols).first()["duplicates"])
+    audit.add("inspect", "duplicates", counts["duplicates"])
     audit.add("inspect", "numeric_columns", text=",".join(numeric))
     audit.add("inspect", "categorical_columns", text=",".join(text))
     before = sum(counts[c] for c in data_cols)
@@ -112,7 +112,7 @@ def clean_table(
     audit.add("missing", "missing_after", after)
 
     # Repeats: materialised once, every later step reads it.
-    deduped = cut_lineage(prepare.remove_duplicates(filled, data_cols, order_cols))
+    deduped = cut_lineage(prepare.distinct_first(filled, data_cols, order_cols))
     rows_before = rows if missing != "drop" else filled.count()
     rows_after = deduped.count()
     audit.add("duplicates", "rows_before", rows_before)
@@ -123,7 +123,7 @@ def clean_table(
     if not text:
         encoded = deduped
     elif encode == "label":
-        dictionary = cut_lineage(prepare.label_dictionary(deduped, text, order_cols))
+        dictionary = prepare.label_dictionary(deduped, text, order_cols)
         for r in dictionary.where(F.col("code") < 5).collect():
             audit.add("encode", f"label_{r['code']}", text=r["value"], column=r["column"])
         encoded = prepare.apply_labels(deduped, dictionary, text)

@@ -80,11 +80,22 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+_PARQUET_UNSAFE = set(" ,;{}()\n\t=")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and restart its lineage.
+    """Write ``df`` once to a new Parquet table in the shared folder and continue from it.
 
-    Used where one result feeds several later jobs and must not be recomputed
-    differently, e.g. after numbering rows by partition position.
+    Used where one result feeds several later jobs and must not be
+    recomputed, e.g. a deduplicated table or rows numbered by partition
+    position. A written table survives lost executors and computes its input
+    once. Column names Parquet cannot store fall back to a reliable
+    checkpoint in the same folder.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    if any(ch in _PARQUET_UNSAFE for f in df.schema.fields for ch in f.name):
+        shared_root(spark)
+        return df.checkpoint(eager=True)
+    folder = new_folder(spark, "stage")
+    df.write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)

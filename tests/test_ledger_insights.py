@@ -25,7 +25,7 @@ def test_insight_matches_sql(spark, request, name, which):
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
 def test_distinct_descriptions_within_five_percent(spark, request, which):
     d = request.getfixturevalue(which)
-    exact = {r[0]: (r[1], r[2]) for r in rows_of_sql(d, reference_sql()["approx_distinct_descriptions_by_month"])}
+    exact = {r[0]: (r[1], r[2]) for r in rows_of_sql(d, reference_sql()["distinct_descriptions_by_month"])}
     got = {r["month"].isoformat(): (r["n_rows"], r["approx_distinct"])
            for r in ledger_insights.approx_distinct_descriptions_by_month(spark, d).collect()}
     assert got.keys() == exact.keys()
