@@ -25,7 +25,7 @@ def row_fingerprint(df: DataFrame, cols: list[str]):
     return F.xxhash64(*parts)
 
 
-def approx_distinct_rows(df: DataFrame, cols: list[str], rsd: float = 0.005) -> DataFrame:
+def approx_distinct_rows(df: DataFrame, cols: list[str], rsd: float = 0.01) -> DataFrame:
     """Exact row count, approximate distinct rows (HyperLogLog++) and the implied repeats."""
     fp = row_fingerprint(df, cols)
     out = df.agg(F.count(F.lit(1)).alias("n_rows"), F.approx_count_distinct(fp, rsd).alias("approx_distinct"))

@@ -15,10 +15,21 @@ from pyspark.sql import functions as F
 from tallyframe.sources.tables import CATEGORIES
 
 
-def tokens(c):
-    """Lower-cased word tokens of a text column (letters and digits), empty for null."""
-    parts = F.split(F.lower(F.coalesce(c, F.lit(""))), r"[^\p{L}\p{N}]+")
-    return F.filter(parts, lambda t: F.length(t) > 0)
+_WORD_BREAK = r"[^\p{L}\p{N}]+"
+
+
+def token_rows(df: DataFrame, keep: list[str]) -> DataFrame:
+    """One row per word token of ``description`` (lower-cased letters and digits), with ``keep`` columns.
+
+    A row whose description has no token keeps one row with a null token.
+    """
+    return df.select(*keep, F.explode_outer(word_tokens(F.col("description"))).alias("token"))
+
+
+def word_tokens(c):
+    """Lower-cased word tokens (runs of letters and digits) of a text column, empty for null."""
+    parts = F.split(F.lower(F.coalesce(c, F.lit(""))), _WORD_BREAK)
+    return F.array_remove(parts, "")
 
 
 def labelled_rows(expenses: DataFrame, categories=CATEGORIES) -> DataFrame:
@@ -29,24 +40,34 @@ def labelled_rows(expenses: DataFrame, categories=CATEGORIES) -> DataFrame:
 
 
 def train(labelled: DataFrame, alpha: float = 1.0):
-    """Fit the model: (priors, token gains, per-category default log-probability)."""
-    docs = labelled.select("category", tokens(F.col("description")).alias("toks"))
-    priors_rows = docs.groupBy("category").agg(F.count(F.lit(1)).alias("n_docs"),
-                                               F.sum(F.size("toks")).alias("n_tokens")).collect()
-    pair_counts = (
-        docs.select("category", F.explode("toks").alias("token"))
-        .groupBy("token", "category")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    vocab = pair_counts.select("token").distinct().count()
-    total_docs = sum(r["n_docs"] for r in priors_rows)
+    """Fit the model: (log priors, token gains table, per-category default log-probability).
+
+    One aggregation pass: every document contributes its tokens and one
+    null token, so counts per (token, category) and documents per category
+    come out of the same grouped count. That small table is written once;
+    priors, vocabulary and gains are derived from it.
+    """
     import math
 
-    prior = {r["category"]: math.log(r["n_docs"] / total_docs) for r in priors_rows}
-    default = {r["category"]: math.log(alpha / (r["n_tokens"] + alpha * vocab)) for r in priors_rows}
-    denom = F.create_map(*[x for r in priors_rows for x in (F.lit(r["category"]), F.lit(float(r["n_tokens"] + alpha * vocab)))])
+    from tallyframe.session import cut_lineage
+
+    docs = labelled.select("category", F.monotonically_increasing_id().alias("_doc"), "description")
+    per_token = token_rows(docs, ["category", "_doc"]).where(F.col("token").isNotNull()).select("category", "token")
+    per_doc = docs.select("category", F.lit(None).cast("string").alias("token"))
+    counts = cut_lineage(per_token.unionByName(per_doc).groupBy("token", "category").agg(
+        F.count(F.lit(1)).alias("n")))
+    summary = counts.groupBy("category").agg(
+        F.sum(F.when(F.col("token").isNull(), F.col("n"))).alias("n_docs"),
+        F.sum(F.when(F.col("token").isNotNull(), F.col("n"))).alias("n_tokens"),
+    ).collect()
+    vocab = counts.where(F.col("token").isNotNull()).select("token").distinct().count()
+    total_docs = sum(r["n_docs"] or 0 for r in summary)
+    prior = {r["category"]: math.log(r["n_docs"] / total_docs) for r in summary if r["n_docs"]}
+    default = {r["category"]: math.log(alpha / ((r["n_tokens"] or 0) + alpha * vocab)) for r in summary}
+    denom = F.create_map(*[x for r in summary
+                           for x in (F.lit(r["category"]), F.lit(float((r["n_tokens"] or 0) + alpha * vocab)))])
     dflt = F.create_map(*[x for c, v in default.items() for x in (F.lit(c), F.lit(v))])
-    gains = pair_counts.select(
+    gains = counts.where(F.col("token").isNotNull()).select(
         "token",
         "category",
         (F.log((F.col("n") + F.lit(alpha)) / F.element_at(denom, F.col("category")))
@@ -56,24 +77,28 @@ def train(labelled: DataFrame, alpha: float = 1.0):
 
 
 def predict(rows: DataFrame, prior: dict, gains: DataFrame, default: dict, categories=CATEGORIES) -> DataFrame:
-    """``rows`` with a ``predicted`` column, always one of ``categories``."""
-    keyed = rows.withColumn("_rk", F.monotonically_increasing_id())
-    exploded = keyed.select("_rk", F.explode_outer(tokens(F.col("description"))).alias("token"))
-    n_tok = keyed.select("_rk", F.size(tokens(F.col("description"))).alias("_nt"))
+    """``rows`` with a ``predicted`` column, always one of ``categories``.
+
+    One pass: each row's tokens are exploded, joined to the model and summed
+    per row and category, with the row's own columns carried in the
+    grouping, so nothing is joined back.
+    """
+    keyed = rows.select(*rows.columns, F.monotonically_increasing_id().alias("_rk"),
+                        F.size(word_tokens(F.col("description"))).alias("_nt"))
+    toks = token_rows(keyed, ["_rk", "_nt", *rows.columns])
+    model = gains.select("token", F.col("category").alias("_model_category"), "gain")
     scored = (
-        exploded.join(gains, on="token", how="left")
-        .groupBy("_rk")
-        .pivot("category", list(categories))
+        toks.join(model, on="token", how="left")
+        .groupBy("_rk", "_nt", *rows.columns)
+        .pivot("_model_category", list(categories))
         .agg(F.sum("gain"))
     )
-    full = keyed.join(n_tok, on="_rk").join(scored, on="_rk", how="left")
     options = []
     for i, c in enumerate(categories):
-        base = prior.get(c, -1e9) + (default.get(c, -1e9)) * F.col("_nt")
+        base = prior.get(c, -1e9) + default.get(c, -1e9) * F.col("_nt")
         score = base + F.coalesce(F.col(f"`{c}`"), F.lit(0.0))
         options.append(F.struct(score.alias("s"), F.lit(-i).alias("o"), F.lit(c).alias("c")))
-    best = F.greatest(*options)
-    return full.select(*rows.columns, best["c"].alias("predicted"))
+    return scored.select(*rows.columns, F.greatest(*options)["c"].alias("predicted"))
 
 
 def category_from_description(expenses: DataFrame, categories=CATEGORIES, held_out_every: int = 10) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import month_start
 from tallyframe.operators import ledger
-from tallyframe.session import new_folder
+from tallyframe.session import cut_lineage, new_folder
 from tallyframe.sources import csv_files, tables
 from tallyframe.sources.tables import read_table
 
@@ -38,9 +38,12 @@ def add_expenses(spark: SparkSession, tables_dir: str, snapshot_dir: str | None
     """The ledger with every accepted entry appended under the next ids, as a new snapshot."""
     expenses = tables.expenses(spark, tables_dir)
     entries = read_table(spark, tables_dir, "expense_entries")
-    new_ledger, rejected = ledger.add_expenses(expenses, entries)
-    rejected.write.mode("errorifexists").parquet(quarantine_dir or new_folder(spark, "quarantine/entries"))
-    return write_snapshot(new_ledger, snapshot_dir or new_folder(spark, "ledger"))
+    # Validated once into the shared folder; numbering and quarantine read the written rows.
+    checked = cut_lineage(ledger.validate_entries(entries))
+    checked.where(F.col("status") == "rejected").select("entry_id", "submitted_at", "reason").write.mode(
+        "errorifexists").parquet(quarantine_dir or new_folder(spark, "quarantine/entries"))
+    new_rows = ledger.append_entries(expenses, checked)
+    return write_snapshot(expenses.unionByName(new_rows), snapshot_dir or new_folder(spark, "ledger"))
 
 
 def delete_expenses(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None,
