@@ -83,8 +83,8 @@ def top_expenses_per_category(spark: SparkSession, tables_dir: str, n: int = 5)
 
 
 def list_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every ledger row in display form, ordered by id."""
-    return reports.list_expenses(tables.expenses(spark, tables_dir))
+    """Every ledger row in display form (a display sorts it by id; the order is not part of the result)."""
+    return reports.list_expenses(tables.expenses(spark, tables_dir), ordered=False)
 
 
 def spend_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
