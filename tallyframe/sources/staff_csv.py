@@ -14,21 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import strip_edges
+from tallyframe.sources import raw_csv
 from tallyframe.sources.tables import STAFF_DATA_COLUMNS, STAFF_HEADER
 
-# Cell texts that mean "missing", as the pandas CSV reader treats them by default.
-MISSING_TOKENS = (
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-)
+MISSING_TOKENS = raw_csv.MISSING_TOKENS
 
 NUMERIC_COLUMNS = ("age", "salary", "score", "experience")
 
 _QUOTED = r'"(?:[^"]|"")*"'
 _EDGE = r"^[ \t]+|[ \t]+$"
-_WHOLE = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
-_NUMBER = r"^[ \t]*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))[ \t]*$"
-_BOOLEAN = ("True", "False", "TRUE", "FALSE", "true", "false")
+_NUMBER = raw_csv.NUMBER
 
 _PARSE_OPTIONS = {
     "quote": '"',
@@ -51,9 +46,7 @@ def split_cells(line: Column, n: int = len(STAFF_DATA_COLUMNS)) -> Column:
     return F.from_csv(line, schema, _PARSE_OPTIONS)
 
 
-def missing_to_null(cell: Column) -> Column:
-    """Null for any of the missing-value tokens, the text unchanged otherwise."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
+missing_to_null = raw_csv.missing_to_null
 
 
 def cells(lines: DataFrame) -> DataFrame:
@@ -119,32 +112,13 @@ def rejected_lines(judged: DataFrame) -> DataFrame:
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
-    """Type of each header column from its cells: bigint, double, boolean or string.
+    """Type of each header column from the cells of all data lines: bigint, double, boolean or string.
 
-    One aggregate counts, per column, the cells, the missing ones and those
-    that read as whole numbers, decimal numbers or booleans.
+    Lines with more than six fields are left out; short lines give missing
+    cells. The rules are those of :func:`tallyframe.sources.raw_csv.type_counts`,
+    computed in one aggregate.
     """
     parsed = cells(lines).where(F.col("n_fields") <= len(STAFF_DATA_COLUMNS))
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, c in enumerate(STAFF_DATA_COLUMNS):
-        v = F.col(c)
-        aggs += [
-            F.count_if(v.isNull()).alias(f"m{i}"),
-            F.count_if(v.rlike(_WHOLE)).alias(f"w{i}"),
-            F.count_if(v.rlike(_NUMBER)).alias(f"d{i}"),
-            F.count_if(v.isin(*_BOOLEAN)).alias(f"b{i}"),
-        ]
-    stats = parsed.agg(*aggs)
-    rows = []
-    for i, c in enumerate(STAFF_DATA_COLUMNS):
-        n, m, w, d, b = (F.col("_n"), F.col(f"m{i}"), F.col(f"w{i}"), F.col(f"d{i}"), F.col(f"b{i}"))
-        present = n - m
-        kind = (
-            F.when((m == 0) & (w == n), F.lit("bigint"))
-            .when((m == n) | ((d == present) & ((w < present) | (m > 0))), F.lit("double"))
-            .when((m == 0) & (b == n), F.lit("boolean"))
-            .otherwise(F.lit("string"))
-        )
-        rows.append(F.struct(F.lit(i + 1).cast("int").alias("position"), F.lit(c).alias("column"),
-                             kind.alias("type")))
-    return stats.select(F.explode(F.array(*rows)).alias("_r")).select("_r.*")
+    kinds = raw_csv.type_counts(parsed, list(STAFF_DATA_COLUMNS))
+    rows = [(i + 1, c, kinds[c]) for i, c in enumerate(STAFF_DATA_COLUMNS)]
+    return lines.sparkSession.createDataFrame(rows, "position int, column string, type string")
