@@ -38,7 +38,8 @@ def amount_outliers(expenses: DataFrame, k: float = 3.0) -> DataFrame:
     rows = expenses.where(F.col("category").isNotNull() & F.col("amount").isNotNull())
     stats = rows.groupBy("category").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.avg("amount").cast("double").alias("category_mean"),
+        # Exact decimal sum over the count; avg of a decimal would round to 6 places first.
+        (F.sum("amount").cast("double") / F.count(F.lit(1))).alias("category_mean"),
         F.stddev_samp(F.col("amount").cast("double")).alias("category_std"),
     ).where((F.col("_n") >= 2) & (F.col("category_std") > 0))
     joined = rows.join(stats, on="category", how="inner")
