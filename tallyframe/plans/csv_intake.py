@@ -24,10 +24,10 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_staff_csv(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Accepted staff rows parsed from the raw lines; rejected lines and files go to quarantine."""
     # Parsed once into the shared folder; the split and later steps read the written rows.
-    judged = cut_lineage(staff_csv.judge_lines(_lines(spark, tables_dir)))
-    staff_csv.rejected_lines(judged).write.mode("errorifexists").parquet(
+    checked = cut_lineage(staff_csv.check_lines(_lines(spark, tables_dir)))
+    staff_csv.rejected_lines(checked).write.mode("errorifexists").parquet(
         quarantine_dir or new_folder(spark, "quarantine/staff_csv"))
-    return staff_csv.accepted_rows(judged)
+    return staff_csv.accepted_rows(checked)
 
 
 def infer_csv_types(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def _number(cell: Column) -> Column:
     return F.when(cell.rlike(_NUMBER), F.regexp_replace(cell, _EDGE, "").try_cast("double"))
 
 
-def judge_lines(lines: DataFrame, header: str = STAFF_HEADER) -> DataFrame:
+def check_lines(lines: DataFrame, header: str = STAFF_HEADER) -> DataFrame:
     """Every non-blank line with its typed cells and a rejection reason (null when accepted).
 
     Reasons: bad_header (the file's line 0 is not the header; every line of
@@ -92,23 +92,23 @@ def judge_lines(lines: DataFrame, header: str = STAFF_HEADER) -> DataFrame:
         bad_number = fails if bad_number is None else (bad_number | fails)
     reason = F.when(F.col("n_fields") > len(STAFF_DATA_COLUMNS), F.lit("too_many_fields")).when(
         bad_number, F.lit("bad_number"))
-    judged = typed.select(
+    checked = typed.select(
         "file_no", "line_no", "line", reason.alias("reason"),
         *[F.col(f"{c}.value").alias(c) if c in NUMERIC_COLUMNS else F.col(c) for c in STAFF_DATA_COLUMNS],
     )
-    return judged.unionByName(bad_files)
+    return checked.unionByName(bad_files)
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
-    """Accepted staff rows from a materialised :func:`judge_lines` result."""
-    return judged.where(F.col("reason").isNull()).select(
+def accepted_rows(checked: DataFrame) -> DataFrame:
+    """Accepted staff rows from a materialised :func:`check_lines` result."""
+    return checked.where(F.col("reason").isNull()).select(
         F.col("file_no").cast("bigint"), F.col("line_no").cast("bigint"), *STAFF_DATA_COLUMNS
     )
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    """Quarantined lines with their reason from a materialised :func:`judge_lines` result."""
-    return judged.where(F.col("reason").isNotNull()).select("file_no", "line_no", "line", "reason")
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """Quarantined lines with their reason from a materialised :func:`check_lines` result."""
+    return checked.where(F.col("reason").isNotNull()).select("file_no", "line_no", "line", "reason")
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
