@@ -22,8 +22,10 @@ def _month_index(c: str = "month"):
 def category_share_of_month(expenses: DataFrame) -> DataFrame:
     """Each category's total, its month's total and its share of it (null when the month sums to 0)."""
     totals = monthly_summary(expenses)
-    month_total = F.sum("total").over(Window.partitionBy("month")).cast(MONEY)
-    return totals.withColumn("month_total", month_total).withColumn(
+    # Month totals are one row per month, joined back (broadcast when small) rather than a window
+    # that would hold every category of a month in one task.
+    per_month = totals.groupBy("month").agg(F.sum("total").cast(MONEY).alias("month_total"))
+    return totals.join(per_month, on="month").withColumn(
         "share",
         F.when(F.col("month_total") != 0,
                F.col("total").cast("double") / F.col("month_total").cast("double")),

@@ -103,7 +103,8 @@ def write_ledger_by_month(spark: SparkSession, tables_dir: str, folder: str | No
     """
     folder = folder or new_folder(spark, "ledger_by_month")
     exp = tables.expenses(spark, tables_dir).withColumn("month", month_start("date"))
-    # Rows of one month land in one writer task per input split; files stay bounded by the input size.
-    exp.write.mode("errorifexists").partitionBy("month").parquet(folder)
+    # Range partitions on (month, id) are balanced even when one month is large, and each task
+    # holds one or two months, so each writes few files instead of one per month it meets.
+    exp.repartitionByRange("month", "id").write.mode("errorifexists").partitionBy("month").parquet(folder)
     back = spark.read.parquet(folder)
     return back.select(*tables.EXPENSE_COLUMNS, F.col("month").cast("date").alias("month"))
