@@ -109,3 +109,27 @@ def approx_top_descriptions(
         .agg(F.count(F.lit(1)).cast("bigint").alias("approx_count"))
     )
     return counted.where(F.col("approx_count") >= F.lit(threshold))
+
+
+def recurring_expenses(expenses: DataFrame, min_share_of_months: float = 0.75) -> DataFrame:
+    """(category, description) pairs present in at least ``min_share_of_months`` of the ledger's months.
+
+    Rows need a date, a category and a description that is not blank or
+    N/A. months_present counts distinct calendar months with the pair;
+    n_rows and avg_amount (exact sum over the rows with an amount) describe
+    it. The ledger's month count is one scalar aggregate.
+    """
+    from tallyframe.functions import month_start
+
+    months = expenses.where(F.col("date").isNotNull()).select(month_start("date").alias("m")).distinct().count()
+    d = F.trim(F.col("description"))
+    rows = expenses.where(F.col("date").isNotNull() & F.col("category").isNotNull() & F.col("description").isNotNull()
+                          & (d != "") & (d != "N/A"))
+    per_month = rows.groupBy("category", "description", month_start("date").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_s"), F.count("amount").alias("_k"))
+    pairs = per_month.groupBy("category", "description").agg(
+        F.count(F.lit(1)).cast("bigint").alias("months_present"),
+        F.sum("_n").cast("bigint").alias("n_rows"),
+        (F.sum("_s").cast("double") / F.sum("_k")).alias("avg_amount"),
+    )
+    return pairs.where(F.col("months_present") >= F.lit(min_share_of_months * months))

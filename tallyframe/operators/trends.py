@@ -173,3 +173,45 @@ def spend_trend_forecast(expenses: DataFrame, categories=CATEGORIES, months: int
         (intercept + slope * F.lit(n)).alias("forecast"),
         slope.alias("slope"),
     )
+
+
+def budget_pace_forecast(expenses: DataFrame, budgets: DataFrame, as_of) -> DataFrame:
+    """Each budget row against its category's spend so far in ``as_of``'s month and the month-end pace.
+
+    Spend counts rows dated from the first of the month up to and including
+    ``as_of``. The projection scales it to the whole month
+    (spent x days in month / day of month). Status is ``over`` when spend
+    already exceeds the limit, ``on_pace_to_exceed`` when only the
+    projection does, else ``ok``. A missing limit counts as 0.00.
+    """
+    from tallyframe.operators.reports import _as_date, month_bounds
+
+    day = _as_date(as_of)
+    start, nxt = month_bounds(day)
+    days_in_month = (nxt - start).days
+    spend = (
+        expenses.where((F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(day)) & F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.sum("amount").alias("_spent"))
+    )
+    limit = F.coalesce(F.col("monthly_limit"), F.lit(0)).cast(MONEY)
+    spent = F.coalesce(F.col("_spent"), F.lit(0)).cast(MONEY)
+    projected = spent.cast("double") * F.lit(float(days_in_month)) / F.lit(float(day.day))
+    return budgets.join(spend, on="category", how="left").select(
+        "category",
+        limit.alias("monthly_limit"),
+        spent.alias("spent_to_date"),
+        projected.alias("projected"),
+        F.when(spent > limit, F.lit("over")).when(projected > limit.cast("double"), F.lit("on_pace_to_exceed"))
+        .otherwise(F.lit("ok")).alias("status"),
+    )
+
+
+def category_spend_by_weekday(expenses: DataFrame) -> DataFrame:
+    """Spend and row count per category and ISO weekday (1 = Monday ... 7 = Sunday)."""
+    return (
+        expenses.where(F.col("date").isNotNull() & F.col("category").isNotNull())
+        .groupBy("category", (F.weekday("date") + 1).cast("int").alias("weekday"))
+        .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("total"),
+             F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    )

@@ -51,3 +51,8 @@ def approx_top_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted category for rows whose category is missing or not listed."""
     return classify.category_from_description(tables.expenses(spark, tables_dir))
+
+
+def recurring_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category and description pairs that recur in most months of the ledger."""
+    return insights.recurring_expenses(tables.expenses(spark, tables_dir))

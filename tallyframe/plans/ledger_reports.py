@@ -130,3 +130,14 @@ def daily_spend_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 def spend_trend_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Next month's spend per listed category from a twelve-month trend."""
     return trends.spend_trend_forecast(tables.expenses(spark, tables_dir))
+
+
+def budget_pace_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Budget rows against month-to-date spend and its month-end pace (default day: the ledger's last)."""
+    exp = tables.expenses(spark, tables_dir)
+    return trends.budget_pace_forecast(exp, tables.budgets(spark, tables_dir), as_of or latest_ledger_day(exp))
+
+
+def category_spend_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spend per category and day of the week."""
+    return trends.category_spend_by_weekday(tables.expenses(spark, tables_dir))

@@ -12,7 +12,8 @@ from tallyframe.plans import ledger_insights, reference_sql
 from tallyframe.sources import tables
 from tests.oracle import assert_same_rows, rows_of_sql
 
-EXACT = ["description_counts", "amount_outliers", "possible_double_entries", "ledger_missing_profile", "dedupe_ledger"]
+EXACT = ["description_counts", "amount_outliers", "possible_double_entries", "ledger_missing_profile", "dedupe_ledger",
+         "recurring_expenses"]
 
 
 @pytest.mark.parametrize("name", EXACT)

@@ -31,6 +31,8 @@ REPORTS = [
     "first_over_budget_day",
     "daily_spend_calendar",
     "spend_trend_forecast",
+    "budget_pace_forecast",
+    "category_spend_by_weekday",
 ]
 
 
