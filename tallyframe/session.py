@@ -80,6 +80,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def broadcast_if_small(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    The count is the size check; above it the join is left to a shuffle.
+    Meant for frames read from a written table, where counting is cheap.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 _PARQUET_UNSAFE = set(" ,;{}()\n\t=")
 
 

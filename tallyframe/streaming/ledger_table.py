@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.operators import ledger
-from tallyframe.session import new_folder, path_exists
+from tallyframe.session import broadcast_if_small, new_folder, path_exists
 from tallyframe.sources import tables
 from tallyframe.streaming.common import parquet_stream, read_batches, run_available, write_batch
 
@@ -37,6 +37,23 @@ def read_ledger(spark: SparkSession, root: str, as_of_batch: int | None = None)
     return kept.drop("_deleted_in")
 
 
+def present_ids(spark: SparkSession, root: str, ids: DataFrame, as_of_batch: int) -> DataFrame:
+    """Those of ``ids`` that name a row of the ledger table after batch ``as_of_batch``.
+
+    Rows and tombstones are first cut down to the asked ids with a semi-join
+    (the ids broadcast when the size check allows), so no ledger-sized data
+    is shuffled per batch.
+    """
+    asked = broadcast_if_small(ids.select("id").distinct())
+    rows = spark.read.schema(ROW_SCHEMA).parquet(f"{root}/rows").where(F.col("batch") <= as_of_batch)
+    rows = rows.join(asked, on="id", how="left_semi").select("id", "batch")
+    deletes = read_batches(spark, f"{root}/deletes", "id bigint, batch int").where(F.col("batch") <= as_of_batch)
+    last = deletes.join(asked, on="id", how="left_semi").groupBy("id").agg(F.max("batch").alias("_deleted_in"))
+    alive = rows.join(last, on="id", how="left").where(
+        F.col("_deleted_in").isNull() | (F.col("_deleted_in") < F.col("batch")))
+    return alive.select("id").distinct()
+
+
 def stream_apply_deletes(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
                          source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delete requests applied to a ledger table as they arrive; misses reported to a side table."""
@@ -50,8 +67,8 @@ def stream_apply_deletes(spark: SparkSession, tables_dir: str, work_dir: str | N
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{work}/staged", batch_id)
         staged = spark.read.parquet(f"{work}/staged/batch={batch_id}")
-        current = read_ledger(spark, root, as_of_batch=batch_id).select("id").distinct()
-        found = staged.where(F.col("id").isNotNull()).join(current, on="id", how="left_semi")
+        named = staged.where(F.col("id").isNotNull())
+        found = named.join(present_ids(spark, root, named, batch_id), on="id", how="left_semi")
         write_batch(found.select("id").distinct(), f"{root}/deletes", batch_id + 1)
         unmatched = staged.join(found.select("request_id"), on="request_id", how="left_anti").select(
             "request_id", "requested_at", "expense_id",
