@@ -19,6 +19,7 @@ from tallyframe.functions.text import (
     whole_number_status,
 )
 from tallyframe.operators.ordering import consecutive_index
+from tallyframe.session import broadcast_if_small
 from tallyframe.sources.tables import CATEGORIES, EXPENSE_COLUMNS, MONEY
 
 ENTRY_RESULT_COLUMNS = ["entry_id", "status", "reason", "category", "description", "amount", "date"]
@@ -109,15 +110,19 @@ def parsed_delete_requests(requests: DataFrame) -> DataFrame:
 def delete_expenses(expenses: DataFrame, requests: DataFrame) -> DataFrame:
     """The ledger without every row whose id a request names; repeated requests act once."""
     ids = parsed_delete_requests(requests).where(F.col("id").isNotNull()).select("id").distinct()
-    return expenses.join(ids, on="id", how="left_anti").select(*EXPENSE_COLUMNS)
+    # The ledger is only scanned: the named ids are broadcast when the size check allows.
+    return expenses.join(broadcast_if_small(ids), on="id", how="left_anti").select(*EXPENSE_COLUMNS)
 
 
 def unmatched_deletes(expenses: DataFrame, requests: DataFrame) -> DataFrame:
     """Each distinct request text that removes nothing, with its problem and how many requests carry it."""
     parsed = parsed_delete_requests(requests)
-    ledger_ids = expenses.select("id").distinct()
     numbers = parsed.where(F.col("status") == "ok")
-    found = numbers.join(ledger_ids, on="id", how="left_semi").select("expense_id").distinct()
+    # Look the requested ids up in the ledger, not the other way round: the ledger is scanned once,
+    # never shuffled, and the requested ids are broadcast when the size check allows.
+    asked = broadcast_if_small(numbers.select("id").distinct())
+    existing = expenses.select("id").join(asked, on="id", how="left_semi").distinct()
+    found = numbers.join(existing, on="id", how="left_semi").select("expense_id").distinct()
     problems = parsed.join(found, on="expense_id", how="left_anti").select(
         "expense_id",
         "request_id",
