@@ -16,6 +16,7 @@ from tallyframe.operators import ledger
 from tallyframe.session import new_folder, path_exists, read_text, write_text
 from tallyframe.sources import tables
 from tallyframe.streaming.common import parquet_stream, read_batches, run_available, write_batch
+from tallyframe.streaming.ledger_table import read_ledger, start_ledger
 
 ENTRY_RESULT_SCHEMA = T.StructType(
     [
@@ -87,19 +88,19 @@ def stream_append_expenses(spark: SparkSession, tables_dir: str, work_dir: str |
                            source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Accepted entries appended to a ledger table as they arrive, ids continuing without gaps.
 
-    The ledger table is ``<work>/ledger/rows`` with one folder per batch
-    (``batch=0`` holds the rows stored when the stream started). Each batch
+    The ledger table at ``<work>/ledger`` is the stored ledger (referenced,
+    not copied) plus one row folder per batch. Each batch
     records the last id it handed out; a replayed batch starts from the
     last id of the batches committed before it, so ids are never reused or
     skipped across restarts.
     """
     work = work_dir or new_folder(spark, "streams/append_expenses")
-    rows = f"{work}/ledger/rows"
-    ids_dir = f"{work}/ledger/ids"
+    root = f"{work}/ledger"
+    rows = f"{root}/rows"
+    ids_dir = f"{root}/ids"
+    start_ledger(spark, root, f"{tables_dir.rstrip('/')}/expenses.parquet")
     if not path_exists(spark, f"{ids_dir}/start"):
-        base = tables.expenses(spark, tables_dir)
-        write_batch(base, rows, 0)
-        top = spark.read.parquet(f"{rows}/batch=0").agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+        top = tables.expenses(spark, tables_dir).agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
         write_text(spark, f"{ids_dir}/start", str(int(top)))
     checked = ledger.validate_entries(_source(spark, tables_dir, source, max_files_per_trigger))
 
@@ -115,4 +116,4 @@ def stream_append_expenses(spark: SparkSession, tables_dir: str, work_dir: str |
         write_text(spark, f"{ids_dir}/{batch_id}", str(last + n))
 
     run_available(checked.writeStream.option("checkpointLocation", f"{work}/checkpoint").foreachBatch(each))
-    return spark.read.schema(tables.EXPENSES_SCHEMA).parquet(rows).select(*tables.EXPENSE_COLUMNS)
+    return read_ledger(spark, root).select(*tables.EXPENSE_COLUMNS)

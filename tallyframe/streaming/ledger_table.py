@@ -1,7 +1,8 @@
-"""A ledger table changed in place by streams: row folders per batch plus delete tombstones.
+"""A ledger table changed in place by streams: the stored ledger, row folders per batch, delete tombstones.
 
-Rows live under ``rows/batch=<k>`` and deletes under ``deletes/batch=<k>``
-(the ids a batch deleted). A delete in batch k removes every row with that
+Batch 0 is the stored ledger itself, referenced by path (``base`` holds it)
+rather than copied. Rows appended later live under ``rows/batch=<k>`` and
+deletes under ``deletes/batch=<k>`` (the ids a batch deleted). A delete in batch k removes every row with that
 id written in batch k or before; rows written later with a reused id stay.
 Reading applies the tombstones with one join on id, after reducing the
 tombstones to the latest delete per id, so a hot id is one row on that side.
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.operators import ledger
-from tallyframe.session import broadcast_if_small, new_folder, path_exists
+from tallyframe.session import broadcast_if_small, new_folder, read_text, write_text
 from tallyframe.sources import tables
 from tallyframe.streaming.common import parquet_stream, read_batches, run_available, write_batch
 
@@ -24,9 +25,23 @@ UNMATCHED_SCHEMA = "request_id bigint, requested_at timestamp_ntz, expense_id st
 ROW_SCHEMA = T.StructType(list(tables.EXPENSES_SCHEMA.fields) + [T.StructField("batch", T.IntegerType())])
 
 
+def start_ledger(spark: SparkSession, root: str, base_path: str) -> None:
+    """Create the ledger table at ``root`` over the stored ledger at ``base_path`` (once)."""
+    if read_text(spark, f"{root}/base") is None:
+        write_text(spark, f"{root}/base", base_path)
+
+
+def ledger_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every row ever written to the ledger table, with the batch that wrote it (0 for stored rows)."""
+    base = spark.read.parquet(read_text(spark, f"{root}/base")).select(
+        *tables.EXPENSE_COLUMNS, F.lit(0).cast("int").alias("batch"))
+    appended = read_batches(spark, f"{root}/rows", ROW_SCHEMA)
+    return base.unionByName(appended.select(*tables.EXPENSE_COLUMNS, F.col("batch").cast("int")))
+
+
 def read_ledger(spark: SparkSession, root: str, as_of_batch: int | None = None) -> DataFrame:
     """Rows of the ledger table at ``root`` after batch ``as_of_batch`` (default: all), with their batch."""
-    rows = spark.read.schema(ROW_SCHEMA).parquet(f"{root}/rows")
+    rows = ledger_rows(spark, root)
     deletes = read_batches(spark, f"{root}/deletes", "id bigint, batch int")
     if as_of_batch is not None:
         rows = rows.where(F.col("batch") <= as_of_batch)
@@ -45,7 +60,7 @@ def present_ids(spark: SparkSession, root: str, ids: DataFrame, as_of_batch: int
     is shuffled per batch.
     """
     asked = broadcast_if_small(ids.select("id").distinct())
-    rows = spark.read.schema(ROW_SCHEMA).parquet(f"{root}/rows").where(F.col("batch") <= as_of_batch)
+    rows = ledger_rows(spark, root).where(F.col("batch") <= as_of_batch)
     rows = rows.join(asked, on="id", how="left_semi").select("id", "batch")
     deletes = read_batches(spark, f"{root}/deletes", "id bigint, batch int").where(F.col("batch") <= as_of_batch)
     last = deletes.join(asked, on="id", how="left_semi").groupBy("id").agg(F.max("batch").alias("_deleted_in"))
@@ -59,8 +74,7 @@ def stream_apply_deletes(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Delete requests applied to a ledger table as they arrive; misses reported to a side table."""
     work = work_dir or new_folder(spark, "streams/apply_deletes")
     root = f"{work}/ledger"
-    if not path_exists(spark, f"{root}/rows/batch=0/_SUCCESS"):
-        write_batch(tables.expenses(spark, tables_dir), f"{root}/rows", 0)
+    start_ledger(spark, root, f"{tables_dir.rstrip('/')}/expenses.parquet")
     src = parquet_stream(spark, source or f"{tables_dir.rstrip('/')}/delete_requests.parquet", max_files_per_trigger)
     requests = ledger.parsed_delete_requests(src.dropDuplicates(["request_id"]))
 
