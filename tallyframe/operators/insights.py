@@ -84,14 +84,16 @@ def approx_top_descriptions(
     filter on that short list, so the reported counts are exact and the
     table's distinct descriptions are never shuffled.
     """
-    described = expenses.where(F.col("description").isNotNull()).select("description")
+    rows = expenses.where(F.col("description").isNotNull())
+    described = rows.select("description")
     total = described.count()
     if total == 0:
         return described.select("description", F.lit(0).cast("bigint").alias("approx_count")).limit(0)
     rate = min(1.0, sample_rows / total)
     if rate < 1.0:
-        bucket = F.pmod(F.xxhash64(F.lit(seed), F.monotonically_increasing_id()), F.lit(1_000_000))
-        sampled = described.where(bucket < F.lit(int(rate * 1_000_000)))
+        # The draw hashes the row's own values, so the sample does not depend on partitioning.
+        bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]), F.lit(1_000_000))
+        sampled = rows.where(bucket < F.lit(int(rate * 1_000_000))).select("description")
     else:
         sampled = described
     n_sample = sampled.count() if rate < 1.0 else total
