@@ -11,8 +11,10 @@ event order. Everything else stays distributed:
    depends on order, so a batch needs just its compact events and the top
    D + 1 distinct ids present when it starts (D = its delete count: D
    deletes can remove at most D of those ids, so the next largest is always
-   known). One task replays the batch over those and returns
-   (event, id) pairs; Spark joins them back to the entry fields.
+   known). Those ids come from a top-n over the rows, checked against the
+   tombstones for just those candidates. One task replays the batch over
+   them and returns (event, id) pairs; Spark joins them back to the entry
+   fields.
 3. Each batch writes its appended rows and its tombstones (id, event
    number), then a progress marker. A restarted run skips batches with a
    marker, so no event is applied twice.
@@ -93,26 +95,43 @@ def _replay_batch(top_ids: list[int], complete: bool):
     return run
 
 
-def _present(spark: SparkSession, work: str, before_batch: int, base: DataFrame) -> DataFrame:
-    """Rows present after the batches before ``before_batch``: (id, seq) with stored rows at seq -1."""
+def _rows_before(spark: SparkSession, work: str, before_batch: int, base: DataFrame) -> DataFrame:
+    """(id, seq) of every row written before ``before_batch``, stored rows at seq -1."""
     rows = base.select("id", F.lit(-1).cast("bigint").alias("seq"))
     if before_batch > 0:
         added = spark.read.parquet(f"{work}/appended").where(F.col("batch") < before_batch).select("id", "seq")
-        gone = spark.read.parquet(f"{work}/tombstones").where(F.col("batch") < before_batch)
-        last = gone.groupBy("id").agg(F.max("seq").alias("_del"))
-        rows = rows.unionByName(added).join(last, on="id", how="left").where(
-            F.col("_del").isNull() | (F.col("_del") < F.col("seq"))).select("id", "seq")
+        rows = rows.unionByName(added)
     return rows
 
 
-def _top_ids(present: DataFrame, k: int) -> tuple[list[int], bool]:
-    """The k largest distinct present ids, and whether they are all the ids there are."""
-    want = k
+def _top_present_ids(spark: SparkSession, work: str, before_batch: int, base: DataFrame,
+                     k: int) -> tuple[list[int], bool]:
+    """The k largest ids present when batch ``before_batch`` starts, and whether that is every id.
+
+    The largest rows are taken with a distributed top-n (no shuffle); only
+    those candidates are checked against the tombstones. If too few survive,
+    the fetch doubles. The smallest candidate id may have rows below the cut,
+    so it only counts once every row has been fetched.
+    """
+    rows = _rows_before(spark, work, before_batch, base)
+    want = max(k, 1)
     while True:
-        rows = present.select("id").orderBy(F.desc("id")).limit(want).collect()
-        distinct = sorted({r["id"] for r in rows}, reverse=True)
-        if len(distinct) >= k or len(rows) < want:
-            return distinct[:k], len(rows) < want
+        cand = rows.orderBy(F.desc("id")).limit(want).collect()
+        everything = len(cand) < want
+        ids = sorted({r["id"] for r in cand}, reverse=True)
+        deleted: dict[int, int] = {}
+        if before_batch > 0 and ids:
+            asked = spark.createDataFrame([(i,) for i in ids], "id bigint")
+            gone = spark.read.parquet(f"{work}/tombstones").where(F.col("batch") < before_batch)
+            deleted = {r["id"]: r["s"] for r in gone.join(F.broadcast(asked), on="id", how="left_semi")
+                       .groupBy("id").agg(F.max("seq").alias("s")).collect()}
+        alive = sorted({r["id"] for r in cand if r["id"] not in deleted or deleted[r["id"]] < r["seq"]},
+                       reverse=True)
+        if everything:
+            return alive[:k], len(alive) <= k
+        settled = [i for i in alive if i != ids[-1]]
+        if len(settled) >= k:
+            return settled[:k], False
         want *= 2
 
 
@@ -144,7 +163,7 @@ def ledger_replay(spark: SparkSession, tables_dir: str, work_dir: str | None = N
         done_now += 1
         batch = events.where(F.col("batch") == b)
         deletes = batch.where(F.col("kind") == 1).count()
-        top, complete = _top_ids(_present(spark, work, b, base), deletes + 1)
+        top, complete = _top_present_ids(spark, work, b, base, deletes + 1)
         compact = batch.select("seq", "kind", "accepted", "delete_id").repartition(1)
         pairs = compact.mapInPandas(_replay_batch(top, complete), APPENDED)
         appended = batch.join(pairs, on="seq").select("seq", "id", "date", "category", "description", "amount")
