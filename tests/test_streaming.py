@@ -6,9 +6,7 @@ import collections
 import os
 import time
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from tallyframe.operators import ledger
 from tallyframe.sources import tables
