@@ -29,6 +29,7 @@ def test_configuration_matches_sql(spark, request, name, which):
 
 
 def _small(spark):
+    # Made-up staff rows for the test: row 1 becomes equal to row 5 once its gap is filled.
     rows = [
         (0, 20.0, "Sales", 10, 7),
         (1, None, "HR", 20, 7),

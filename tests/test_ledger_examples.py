@@ -15,6 +15,7 @@ D = Decimal
 
 @pytest.fixture()
 def expenses(spark):
+    # Made-up ledger rows for the test.
     rows = [
         (1, dt.date(2024, 1, 5), "Food", "Lunch", D("12.50")),
         (2, dt.date(2024, 1, 20), "Food", "N/A", D("7.50")),
