@@ -119,3 +119,13 @@ def test_approx_jobs_within_bounds(spark, odd_dir):
     filled = staff_prep.approx_impute_median(spark, odd_dir)
     assert filled.count() == df.count()
     assert filled.where(F.col("age").isNull()).count() == 0
+
+
+def test_bracketed_median_with_a_value_holding_most_rows(spark):
+    df = spark.range(0, 50001).select(
+        F.when(F.col("id") % 5 < 2, F.lit(5.0)).otherwise((F.col("id") * 7919 % 10007).cast("double")).alias("x"),
+        F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id").cast("double")).alias("y"),
+    )
+    want = {r: v for r, v in df.agg(F.median("x").alias("x"), F.median("y").alias("y")).first().asDict().items()}
+    got = ordering.exact_medians(df, ["x", "y"], accuracy=100, max_histogram=50, single_buffer_rows=0)
+    assert got == want
