@@ -17,7 +17,7 @@ from __future__ import annotations
 import dataclasses
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import prepare, profile
@@ -112,9 +112,12 @@ def clean_table(
     audit.add("missing", "missing_after", after)
 
     # Repeats: materialised once, every later step reads it.
-    deduped = cut_lineage(prepare.distinct_first(filled, data_cols, order_cols))
+    # The row count comes from a metric observed while the table is written, not another job.
+    kept = Observation("deduplicated")
+    deduped = cut_lineage(prepare.distinct_first(filled, data_cols, order_cols).observe(
+        kept, F.count(F.lit(1)).alias("rows")))
+    rows_after = int(kept.get["rows"])
     rows_before = rows if missing != "drop" else filled.count()
-    rows_after = deduped.count()
     audit.add("duplicates", "rows_before", rows_before)
     audit.add("duplicates", "rows_after", rows_after)
     audit.add("duplicates", "removed", rows_before - rows_after)
