@@ -153,7 +153,10 @@ def ledger_replay(spark: SparkSession, tables_dir: str, work_dir: str | None = N
         numbered.withColumn("batch", F.floor(F.col("seq") / F.lit(batch_events)).cast("bigint")) \
             .write.mode("overwrite").partitionBy("batch").parquet(f"{work}/events")
     events = spark.read.parquet(f"{work}/events")
-    n_batches = int(events.agg(F.coalesce(F.max("batch") + 1, F.lit(0))).first()[0])
+    # Delete counts of every batch from one aggregate (one row per batch).
+    deletes_in = {r["batch"]: r["d"] for r in events.groupBy("batch").agg(
+        F.count_if(F.col("kind") == 1).alias("d")).collect()}
+    n_batches = max(deletes_in) + 1 if deletes_in else 0
     done_now = 0
     for b in range(n_batches):
         if read_text(spark, f"{work}/progress/{b}") is not None:
@@ -162,8 +165,7 @@ def ledger_replay(spark: SparkSession, tables_dir: str, work_dir: str | None = N
             return None
         done_now += 1
         batch = events.where(F.col("batch") == b)
-        deletes = batch.where(F.col("kind") == 1).count()
-        top, complete = _top_present_ids(spark, work, b, base, deletes + 1)
+        top, complete = _top_present_ids(spark, work, b, base, deletes_in.get(b, 0) + 1)
         compact = batch.select("seq", "kind", "accepted", "delete_id").repartition(1)
         pairs = compact.mapInPandas(_replay_batch(top, complete), APPENDED)
         appended = batch.join(pairs, on="seq").select("seq", "id", "date", "category", "description", "amount")
