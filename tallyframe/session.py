@@ -43,7 +43,8 @@ def new_folder(spark: SparkSession, kind: str, base: str | None = None) -> str:
     return f"{parent}/{kind}/{stamp}-{uuid.uuid4().hex[:12]}"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def fs_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path object for ``path`` (local, HDFS, object stores alike)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -51,13 +52,13 @@ def _fs_path(spark: SparkSession, path: str):
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True if ``path`` exists on whatever file system it names."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (progress markers), replacing it atomically."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
@@ -70,7 +71,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Contents of a small text file, or None if it does not exist."""
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     if not fs.exists(p):
         return None
     stream = fs.open(p)

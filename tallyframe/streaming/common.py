@@ -7,11 +7,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.session import _fs_path
+from tallyframe.session import fs_path
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = fs_path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
@@ -50,14 +50,14 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All rows written by :func:`write_batch` under ``folder`` (empty if none yet)."""
-    fs, p = _fs_path(spark, folder)
+    fs, p = fs_path(spark, folder)
     if not fs.exists(p) or not fs.listStatus(p):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(folder)
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
-    fs, p = _fs_path(spark, root)
+    fs, p = fs_path(spark, root)
     if not fs.exists(p):
         return []
     out = []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.operators import ledger
-from tallyframe.session import new_folder, path_exists, read_text, write_text
+from tallyframe.session import fs_path, new_folder, path_exists, read_text, write_text
 from tallyframe.sources import tables
 from tallyframe.streaming.common import parquet_stream, read_batches, run_available, write_batch
 from tallyframe.streaming.ledger_table import read_ledger, start_ledger
@@ -69,9 +69,7 @@ def stream_validate_entries(spark: SparkSession, tables_dir: str, work_dir: str
 
 def _last_id_before(spark: SparkSession, ids_dir: str, batch_id: int) -> int:
     """Last ledger id handed out by the committed batches before ``batch_id``."""
-    from tallyframe.session import _fs_path
-
-    fs, p = _fs_path(spark, ids_dir)
+    fs, p = fs_path(spark, ids_dir)
     best, last = None, None
     for st in fs.listStatus(p):
         name = st.getPath().getName()
