@@ -26,9 +26,10 @@ def shared_root(spark: SparkSession) -> str:
         sc.setCheckpointDir(configured)
         root = configured
     elif sc.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="tallyframe-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        sc.setCheckpointDir(root)
+        # spark.checkpoint.dir cannot change in a running session; the context's
+        # checkpoint folder can, and later calls find it through getCheckpointDir().
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tallyframe-"))
+        root = sc.getCheckpointDir()
     else:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
