@@ -18,8 +18,11 @@ RUN_BYTES = 1 << 21
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BYTE_VALUES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: True for the bytes between words.
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
+#: True for every byte that belongs to no letter; bytes above 127 count as letters.
+NOT_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -52,23 +55,31 @@ def byte_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[in
         row = stop
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word, and for each row the index of its first word (one more entry at the end)."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    inside = ~_IS_SPACE[data]
+def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE,
+                starts_with: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a run, and for each row the index of its first word (one more entry at the end).
+
+    With ``starts_with``, the result has a row of hashes for each length in it,
+    taken over the first so many bytes of each word, and a last one for whole
+    words; a word no longer than that has the same hash in both.
+    """
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     first = offsets[:-1][offsets[:-1] < len(data)]
     begins[first] = inside[first]
     starts = np.flatnonzero(begins)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros((len(starts_with) + 1, 0) if starts_with else 0, np.uint64), np.zeros(len(offsets), np.int64)
     place = np.arange(len(data)) - starts[np.maximum(np.cumsum(begins) - 1, 0)]
     place[: starts[0]] = 0
-    value = _BYTE_VALUES[_LOWER[data] if fold_case else data] * powers(int(place.max()) + 1)[place]
+    value = _BYTE_VALUES[_LOWER[data]] * powers(int(place.max()) + 1)[place]
     value[~inside] = 0
-    return mix(np.add.reduceat(value, starts)), np.searchsorted(starts, offsets)
+    whole = mix(np.add.reduceat(value, starts))
+    if starts_with:
+        whole = np.stack([mix(np.add.reduceat(np.where(place < k, value, np.uint64(0)), starts))
+                          for k in starts_with] + [whole])
+    return whole, np.searchsorted(starts, offsets)
 
 
 def shingles(words: np.ndarray, width: int) -> np.ndarray:
