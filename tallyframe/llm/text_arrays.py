@@ -16,8 +16,10 @@ import pyarrow.compute as pc
 #: Texts are worked on in runs of about this many bytes; a longer text makes a run of its own.
 RUN_BYTES = 1 << 21
 
-_ODD = np.uint64(0x9E3779B97F4A7C15)
-_BYTE_VALUES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+#: Base of the polynomial hashes; odd, so that it has an inverse modulo 2**64.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+#: An arbitrary odd number for each byte value.
+BYTE_VALUES = np.random.default_rng(20240501).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: True for the bytes between words.
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -36,9 +38,9 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def powers(n: int) -> np.ndarray:
-    """The first n powers of the hash base, modulo 2**64."""
-    out = np.full(max(n, 1), _ODD, dtype=np.uint64)
+def powers(n: int, base: int = int(BASE)) -> np.ndarray:
+    """The first n powers of ``base``, modulo 2**64."""
+    out = np.full(max(n, 1), base, dtype=np.uint64)
     out[0] = 1
     return np.multiply.accumulate(out)
 
@@ -73,7 +75,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPA
         return np.zeros((len(starts_with) + 1, 0) if starts_with else 0, np.uint64), np.zeros(len(offsets), np.int64)
     place = np.arange(len(data)) - starts[np.maximum(np.cumsum(begins) - 1, 0)]
     place[: starts[0]] = 0
-    value = _BYTE_VALUES[_LOWER[data]] * powers(int(place.max()) + 1)[place]
+    value = BYTE_VALUES[_LOWER[data]] * powers(int(place.max()) + 1)[place]
     value[~inside] = 0
     whole = mix(np.add.reduceat(value, starts))
     if starts_with:
@@ -89,5 +91,5 @@ def shingles(words: np.ndarray, width: int) -> np.ndarray:
     width_here = min(width, len(words))
     total = np.full(len(words) - width_here + 1, width_here, np.uint64)
     for k in range(width_here):
-        total = mix(total * _ODD + words[k: len(words) - width_here + 1 + k])
+        total = mix(total * BASE + words[k: len(words) - width_here + 1 + k])
     return np.unique(total)
