@@ -77,7 +77,12 @@ def block_slots(spark: SparkSession, targets: DataFrame, block_words: int, shard
                         (F.pmod(F.xxhash64(F.lit(seed), "source_no", "pass_no"), F.lit(len(STEPS))) + 1).cast("int"))
     shift = F.pmod(F.xxhash64(F.lit(seed + 1), "source_no", "pass_no"), F.col("blocks"))
     wide = lambda c: c.cast("decimal(19,0)")
-    return (slots.join(plan, (F.col("position") >= F.col("start")) & (F.col("position") < F.col("end")))
+    # A slot finds its source by the stretch of positions it falls in, then by the exact bounds.
+    stretch = total // 1024 + 1
+    plan = plan.where("slots > 0").withColumn("stretch", F.explode(F.sequence(F.floor(F.col("start") / stretch),
+                                                                               F.floor((F.col("end") - 1) / stretch))))
+    return (slots.withColumn("stretch", F.floor(F.col("position") / stretch)).join(plan, "stretch")
+            .where((F.col("position") >= F.col("start")) & (F.col("position") < F.col("end")))
             .withColumn("pass_no", F.floor(nth / F.col("blocks")))
             .withColumn("index", F.pmod(nth, F.col("blocks")))
             .withColumn("block", ((wide(F.pmod(step, F.col("blocks"))) * wide(F.col("index")) + wide(shift))
