@@ -69,48 +69,20 @@ def dedupe_ledger(expenses: DataFrame) -> DataFrame:
 
 
 def approx_top_descriptions(
-    expenses: DataFrame,
-    min_share: float = 0.01,
-    max_share_left_out: float = 0.005,
-    sample_rows: int = 1_000_000,
-    seed: int = 17,
+    expenses: DataFrame, min_share: float = 0.01, max_share_left_out: float = 0.005
 ) -> DataFrame:
     """Descriptions held by at least ``min_share`` of rows (none below ``max_share_left_out``), with counts.
 
-    Candidates come from a seeded hash sample of about ``sample_rows`` rows
-    (every row when the table is smaller): a description must show at least
-    80% of the lower share there to stay a candidate, which leaves at most a
-    few hundred. Their counts are then taken exactly over every row with a
-    filter on that short list, so the reported counts are exact and the
-    table's distinct descriptions are never shuffled.
+    Every row is counted; each task adds up its own rows first, so a frequent
+    description is one row a task in the shuffle.
     """
-    rows = expenses.where(F.col("description").isNotNull())
-    described = rows.select("description")
-    total = described.count()
-    if total == 0:
-        return described.select("description", F.lit(0).cast("bigint").alias("approx_count")).limit(0)
-    rate = min(1.0, sample_rows / total)
-    if rate < 1.0:
-        # The draw hashes the row's own values, so the sample does not depend on partitioning.
-        bucket = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in rows.columns]), F.lit(1_000_000))
-        sampled = rows.where(bucket < F.lit(int(rate * 1_000_000))).select("description")
-    else:
-        sampled = described
-    n_sample = sampled.count() if rate < 1.0 else total
-    floor = max(1, int(0.8 * max_share_left_out * n_sample))
-    candidates = [
-        r["description"]
-        for r in sampled.groupBy("description").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= floor).collect()
-    ]
-    if not candidates:
-        return described.select("description", F.lit(0).cast("bigint").alias("approx_count")).limit(0)
-    threshold = (min_share + max_share_left_out) / 2.0 * total
-    counted = (
-        described.where(F.col("description").isin(*candidates))
-        .groupBy("description")
+    described = expenses.where(F.col("description").isNotNull())
+    threshold = (min_share + max_share_left_out) / 2.0 * described.count()
+    return (
+        described.groupBy("description")
         .agg(F.count(F.lit(1)).cast("bigint").alias("approx_count"))
+        .where(F.col("approx_count") >= F.lit(threshold))
     )
-    return counted.where(F.col("approx_count") >= F.lit(threshold))
 
 
 def recurring_expenses(expenses: DataFrame, min_share_of_months: float = 0.75) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import nan_to_null
+from tallyframe.session import cut_lineage
 
 
 def consecutive_index(df: DataFrame, order_cols: list[str], name: str = "index", start: int = 0) -> DataFrame:
@@ -30,9 +31,10 @@ def consecutive_index(df: DataFrame, order_cols: list[str], name: str = "index",
     many rows is split across partitions like any other.
     """
     ordered = df.repartitionByRange(*order_cols).sortWithinPartitions(*order_cols)
-    tagged = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+    # Written once: the rows and the partition sizes must come from one and the same shuffle.
+    tagged = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_pos", F.monotonically_increasing_id()
-    )
+    ))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the sizes before each partition.
     offsets = counts.select(

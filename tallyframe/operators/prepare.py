@@ -12,7 +12,6 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyframe.functions import nan_to_null, round_half_even
 from tallyframe.operators.ordering import consecutive_index, exact_medians, most_frequent
@@ -23,6 +22,8 @@ def round_half_even_value(v: float | None, places: int) -> float | None:
     """Driver-side twin of :func:`round_half_even` for fitted scalars."""
     if v is None or (isinstance(v, float) and math.isnan(v)):
         return None
+    if math.isinf(v):
+        return v
     scale = 10.0**places
     return float(round(v * scale)) / scale + 0.0
 
@@ -121,16 +122,12 @@ def impute(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     return df.select(*cols)
 
 
-def label_dictionary(
-    df: DataFrame, text_cols: list[str], order_cols: list[str], small: int = 100_000
-) -> DataFrame:
+def label_dictionary(df: DataFrame, text_cols: list[str], order_cols: list[str]) -> DataFrame:
     """(column, value, code, first, n_rows): codes 0, 1, 2, ... by first appearance in order.
 
     Values are counted and their first position found in one partial
-    aggregation. When there are at most ``small`` distinct values in all,
-    the ordered list is numbered as it is read back (one job, bounded by
-    ``small``); otherwise codes come from a distributed consecutive
-    numbering over (column, first position), re-based per column.
+    aggregation. Codes come from a distributed consecutive numbering over
+    (column, first position), re-based per column.
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in text_cols])
     firsts = (
@@ -140,18 +137,6 @@ def label_dictionary(
         .groupBy("column", "value")
         .agg(F.min("_ord").alias("first"), F.count(F.lit(1)).alias("n_rows"))
     )
-    head = firsts.orderBy("column", "first").limit(small + 1).collect()
-    if len(head) <= small:
-        codes, seen = [], {}
-        for r in head:
-            k = seen.get(r["column"], 0)
-            seen[r["column"]] = k + 1
-            codes.append((r["column"], r["value"], k, r["first"], r["n_rows"]))
-        return df.sparkSession.createDataFrame(
-            codes, StructType([
-                StructField("column", StringType()), StructField("value", StringType()),
-                StructField("code", LongType()), firsts.schema["first"], StructField("n_rows", LongType()),
-            ]))
     numbered = consecutive_index(firsts, ["column", "first"], name="_i")
     base = numbered.groupBy("column").agg(F.min("_i").alias("_base"))
     return numbered.join(F.broadcast(base), on="column").select(
@@ -176,12 +161,12 @@ def apply_labels(df: DataFrame, dictionary: DataFrame, text_cols: list[str], suf
     return out.select(*cols)
 
 
-def one_hot_levels(df: DataFrame, text_cols: list[str], max_levels: int = 1000) -> dict[str, list[str]]:
-    """Sorted distinct non-null values per text column; raises past ``max_levels`` for any column."""
+def one_hot_levels(df: DataFrame, text_cols: list[str], max_levels: int | None = None) -> dict[str, list[str]]:
+    """Sorted distinct non-null values per text column; raises past ``max_levels``, if given, for any column."""
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in text_cols])
     distinct = df.select(F.explode(pairs).alias("_p")).select("_p.c", "_p.v").where(F.col("v").isNotNull()).distinct()
     sizes = {r["c"]: r["n"] for r in distinct.groupBy("c").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wide = [c for c in text_cols if sizes.get(c, 0) > max_levels]
+    wide = [c for c in text_cols if max_levels is not None and sizes.get(c, 0) > max_levels]
     if wide:
         raise ValueError(f"one-hot encoding would create more than {max_levels} columns for {wide}")
     levels: dict[str, list[str]] = {c: [] for c in text_cols}
@@ -208,7 +193,7 @@ def one_hot_names(levels: dict[str, list[str]], taken: list[str]) -> dict[str, l
     return out
 
 
-def one_hot_encode(df: DataFrame, text_cols: list[str], max_levels: int = 1000) -> tuple[DataFrame, list[str]]:
+def one_hot_encode(df: DataFrame, text_cols: list[str], max_levels: int | None = None) -> tuple[DataFrame, list[str]]:
     """Replace each text column by one boolean column per sorted level; new columns go last.
 
     A null cell is false in every level column. Returns the table and the

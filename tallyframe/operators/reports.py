@@ -273,8 +273,8 @@ def yearly_summary(expenses: DataFrame) -> DataFrame:
                             F.lit("year").alias("level"), F.col("total").cast(MONEY).alias("total"))
         )
         .unionByName(
-            overall.where(F.col("total").isNotNull()).select(
+            overall.select(
                 F.lit(None).cast("int").alias("year"), F.lit(None).cast("string").alias("category"),
-                F.lit("all").alias("level"), F.col("total").cast(MONEY).alias("total"))
+                F.lit("all").alias("level"), F.coalesce("total", F.lit(0)).cast(MONEY).alias("total"))
         )
     )

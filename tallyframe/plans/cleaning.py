@@ -156,6 +156,8 @@ def clean_table(
     audit.add("export", "columns", len(scaled.columns) - len(order_cols))
 
     audit_df = spark.createDataFrame(audit.rows, AUDIT_SCHEMA)
+    if path is not None:
+        audit_df.coalesce(1).write.mode("errorifexists").parquet(f"{path}_audit")
     return CleanRun(table=scaled, audit=audit_df, export_path=path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions import strip_edges
+from tallyframe.session import cut_lineage
 from tallyframe.sources import raw_csv
 from tallyframe.sources.tables import STAFF_DATA_COLUMNS, STAFF_HEADER
 
@@ -21,7 +22,8 @@ MISSING_TOKENS = raw_csv.MISSING_TOKENS
 
 NUMERIC_COLUMNS = ("age", "salary", "score", "experience")
 
-_QUOTED = r'"(?:[^"]|"")*"'
+# A doubled quote inside a field reads as two quoted parts that touch.
+_QUOTED = r'"[^"]*"'
 _EDGE = r"^[ \t]+|[ \t]+$"
 _NUMBER = raw_csv.NUMBER
 
@@ -72,10 +74,8 @@ def check_lines(lines: DataFrame, header: str = STAFF_HEADER) -> DataFrame:
     filtering on ``reason``: a filter pushed into this projection would
     repeat the parse for each condition.
     """
-    files = lines.groupBy("file_no").agg(
-        F.max(F.when(F.col("line_no") == 0, F.col("line") == F.lit(header))).alias("_ok")
-    )
-    good = files.where(F.col("_ok") == F.lit(True)).select("file_no")
+    # Written, so that Spark knows how short the list is and need not shuffle the lines by file.
+    good = cut_lineage(lines.where((F.col("line_no") == 0) & (F.col("line") == F.lit(header))).select("file_no").distinct())
     bad_files = lines.join(good, on="file_no", how="left_anti").select(
         "file_no", "line_no", "line", F.lit("bad_header").alias("reason"),
         *[F.lit(None).cast("double" if c in NUMERIC_COLUMNS else "string").alias(c) for c in STAFF_DATA_COLUMNS],

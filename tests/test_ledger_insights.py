@@ -73,13 +73,11 @@ def test_top_descriptions_thresholds(spark, request, which):
         assert abs(c - counts[desc]) <= 0.001 * n
 
 
-def test_sampled_candidates_give_the_same_answer(spark, odd_dir):
+def test_frequent_description_held_by_exact_copies_is_found(spark):
     from tallyframe.operators import insights
 
-    e = tables.expenses(spark, odd_dir)
-    full = {tuple(r) for r in insights.approx_top_descriptions(e).collect()}
-    sampled = {tuple(r) for r in insights.approx_top_descriptions(e, sample_rows=20000).collect()}
-    assert full == sampled
+    e = spark.range(2_000_000).selectExpr("if(id % 100 < 3, 'copied', concat('d', id)) AS description")
+    assert [tuple(r) for r in insights.approx_top_descriptions(e).collect()] == [("copied", 60_000)]
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])

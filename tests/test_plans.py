@@ -55,9 +55,22 @@ def test_cleaning_does_not_depend_on_partitioning(spark, odd_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_label_dictionary_paths_agree(spark, odd_dir):
-    df = spark.read.parquet(f"{odd_dir}/staff_records.parquet")
-    text = profile.columns_with_role(df, "categorical", ["row_no"])
-    small = prepare.label_dictionary(df, text, ["row_no"])
-    large = prepare.label_dictionary(df, text, ["row_no"], small=0)
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+def test_label_dictionary_gives_every_value_a_code(spark):
+    df = spark.range(120_000).selectExpr("id AS row_no", "concat('v', id % 100000) AS name")
+    rows = prepare.label_dictionary(df, ["name"], ["row_no"]).orderBy("code").select("code", "value", "n_rows").collect()
+    assert [tuple(r) for r in rows] == [(k, f"v{k}", 2 if k < 20_000 else 1) for k in range(100_000)]
+
+
+def test_consecutive_index_keeps_every_row_whatever_the_partitions(spark):
+    from tallyframe.operators.ordering import consecutive_index
+
+    df = spark.range(200_000, numPartitions=7).selectExpr("id", "cast(id * 7919 % 200003 AS int) AS k", "repeat('x', 40) AS pad")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for n in ("8", "200"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            rows = consecutive_index(df, ["k"], start=5).orderBy("k").select("index", "id", "k", "pad").toPandas()
+            assert rows["index"].tolist() == list(range(5, 200_005))
+            assert (rows["k"] == rows["id"] * 7919 % 200003).all() and (rows["pad"] == "x" * 40).all()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -75,3 +75,13 @@ def test_demo_table_has_its_repeats(spark):
     demo = synthetic.demo_table(spark)
     assert demo.count() == 130
     assert profile.duplicate_count(demo, ["row_no"]).first()["duplicates"] >= 10
+
+
+def test_long_quoted_field_is_parsed(spark):
+    from tallyframe.sources import staff_csv
+
+    name = 'a,""b' * 25_000  # made up for the test
+    lines = spark.createDataFrame([(1, 0, staff_csv.STAFF_HEADER), (1, 1, f'30,1000,"{name}",PhD,5.5,3')],
+                                  "file_no long, line_no long, line string")
+    rows = [r for r in staff_csv.check_lines(lines).collect() if r.line_no == 1]
+    assert rows[0].reason is None and rows[0].department == name.replace('""', '"')
