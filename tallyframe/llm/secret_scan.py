@@ -77,18 +77,22 @@ def _transitions(words: DataFrame) -> dict[tuple[int, int], int]:
 def likelihood_ratios(random_words: DataFrame, ordinary_words: DataFrame) -> list[float]:
     """Log-likelihood ratio, random against ordinary, of every character following every other one.
 
-    Both frames have a column ``word``. Pairs never seen are taken as equally
-    likely under the random model and as rare under the ordinary one, so
-    random strings of other alphabets than the sample's are found too.
+    Both frames have a column ``word``. Under the random model, pairs never
+    seen are all equally likely, so random strings of other alphabets than the
+    sample's are found too. Under the ordinary model they are as likely as
+    their second character is among ordinary words.
     """
     n = len(ALPHABET) + 1
+    random_counts, ordinary_counts = _transitions(random_words), _transitions(ordinary_words)
 
-    def chances(counts: dict[tuple[int, int], int], floor: float) -> list[list[float]]:
-        rows = [[counts.get((a, b), 0) for b in range(n)] for a in range(n)]
-        return [[(x + floor) / (sum(row) + n * floor) for x in row] for row in rows]
+    def chances(counts: dict[tuple[int, int], int], a: int, alone: list[float], weight: float) -> list[float]:
+        row = [counts.get((a, b), 0) for b in range(n)]
+        return [(x + weight * p) / (sum(row) + weight) for x, p in zip(row, alone)]
 
-    one, two = chances(_transitions(random_words), 20.0), chances(_transitions(ordinary_words), 0.5)
-    return [math.log(one[a][b] / two[a][b]) for a in range(n) for b in range(n)]
+    ends = [0.5 + sum(ordinary_counts.get((a, b), 0) for a in range(n)) for b in range(n)]
+    alone, even = [x / sum(ends) for x in ends], [1 / n] * n
+    return [math.log(x / y) for a in range(n)
+            for x, y in zip(chances(random_counts, a, even, 1000.0), chances(ordinary_counts, a, alone, 20.0))]
 
 
 def scan_secrets(docs: DataFrame, sample_docs: int = 2000, least_ratio: float = 0.7) -> DataFrame:
