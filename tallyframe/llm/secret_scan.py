@@ -23,6 +23,8 @@ ASSIGN = (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 PATTERNS = {"assign": ASSIGN, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,}",
             "random": "[A-Za-z0-9+/_=-]{16,}"}
 BASE = ("assign", "access", "hex")
+#: Ordinary identifiers: letters and underscores, with a short number at the end at most.
+ORDINARY = r"\b[A-Za-z_]{4,}[0-9]{0,4}\b"
 #: Characters that the models tell apart; all others count as one more.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-."
 #: Matches are placed in runs of this many, so that the work stays near linear in their number.
@@ -120,7 +122,7 @@ def scan_secrets(docs: DataFrame, sample_docs: int = 2000, least_ratio: float =
     chosen = docs.select("id").where("id is not null").orderBy(F.xxhash64("id"), "id").limit(sample_docs)
     plain = F.regexp_replace(F.regexp_replace(text, ASSIGN, " "), "AKIA[A-Z0-9]{12,}|[0-9a-f]{32,}", " ")
     words = (docs.select("id", "text").join(cut_lineage(chosen), "id", "left_semi")
-             .select(F.explode(F.regexp_extract_all(plain, F.lit("[A-Za-z0-9_]{6,}"), F.lit(0))).alias("word")))
+             .select(F.explode(F.regexp_extract_all(plain, F.lit(ORDINARY), F.lit(0))).alias("word")))
     table = F.split(F.lit(",".join(f"{x:.3f}" for x in likelihood_ratios(secrets, words))), ",").cast("array<double>")
 
     def looks_random(span: Column) -> Column:
