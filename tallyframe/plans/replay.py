@@ -8,13 +8,15 @@ event order. Everything else stays distributed:
    requested_at; entries first at equal times, then by id) are validated
    and numbered once with a distributed consecutive numbering, and written.
 2. Events are replayed in batches of ``batch_events``. Only the largest id
-   depends on order, so a batch needs just its compact events and the top
+   depends on order, and between two deletes it only counts up, so the
+   accepted entries between them form a run: one row with their number. A
+   batch needs just its runs, one more than it has deletes, and the top
    D + 1 distinct ids present when it starts (D = its delete count: D
    deletes can remove at most D of those ids, so the next largest is always
    known). Those ids come from a top-n over the rows, checked against the
-   tombstones for just those candidates. One task replays the batch over
-   them and returns (event, id) pairs; Spark joins them back to the entry
-   fields.
+   tombstones for just those candidates. One task replays the runs over
+   them and returns the first id of each; an entry's id is that plus its
+   place in the run, by a join.
 3. Each batch writes its appended rows and its tombstones (id, event
    number), then a progress marker. A restarted run skips batches with a
    marker, so no event is applied twice.
@@ -24,19 +26,17 @@ event order. Everything else stays distributed:
 
 from __future__ import annotations
 
-import heapq
-
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import ledger
 from tallyframe.operators.ordering import consecutive_index
-from tallyframe.session import new_folder, path_exists, read_text, write_text
+from tallyframe.session import cut_lineage, new_folder, path_exists, read_text, write_text
 from tallyframe.sources import tables
 from tallyframe.sources.tables import read_table
 
-APPENDED = "seq bigint, id bigint"
+RUN_STARTS = "run bigint, first_place bigint, first_id bigint"
 
 
 def replay_events(entries: DataFrame, requests: DataFrame) -> DataFrame:
@@ -57,42 +57,55 @@ def replay_events(entries: DataFrame, requests: DataFrame) -> DataFrame:
     return adds.unionByName(dels)
 
 
-def _replay_batch(top_ids: list[int], complete: bool):
-    """Per-task replay of one batch, sorted by seq; yields (seq, id) for appends and applied deletes."""
+def with_runs(numbered: DataFrame, chunk_events: int = 100_000) -> DataFrame:
+    """Add ``run`` (delete requests up to the event) and ``place`` (accepted entries up to it).
 
-    def run(frames):
-        present = set(top_ids)
-        heap = [-i for i in top_ids]
-        heapq.heapify(heap)
-        largest = max(top_ids) if top_ids else 0
-        seqs, ids = [], []
-        parts = [f for f in frames]
+    Running counts are taken within chunks of consecutive events; only the
+    chunk totals, one small row per chunk, are summed in a single window.
+    """
+    chunked = numbered.withColumn("chunk", F.floor(F.col("seq") / F.lit(chunk_events)).cast("bigint"))
+    counted = {"run": F.col("delete_id").isNotNull(), "place": F.col("accepted")}
+    earlier = Window.orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    totals = chunked.groupBy("chunk").agg(*[F.count_if(c).alias(name) for name, c in counted.items()])
+    before = totals.select("chunk", *[F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}s_before")
+                                      for name in counted])
+    so_far = Window.partitionBy("chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    inside = chunked.select("*", *[F.count_if(c).over(so_far).alias(f"{name}s_inside") for name, c in counted.items()])
+    return inside.join(before, "chunk").select(
+        *numbered.columns, *[(F.col(f"{name}s_before") + F.col(f"{name}s_inside")).alias(name) for name in counted])
+
+
+def _first_ids(top_ids: list[int], complete: bool):
+    """Per-task replay of one batch's runs; yields the first id that each run's entries get.
+
+    Ids are held as blocks of neighbours, largest last, each with the run that
+    wrote it. An id is gone if a delete of a later run names it.
+    """
+
+    def replay(frames):
+        parts = list(frames)
         if not parts:
             return
-        batch = pd.concat(parts).sort_values("seq")
-        for seq, kind, accepted, delete_id in zip(batch["seq"], batch["kind"], batch["accepted"], batch["delete_id"]):
-            if kind == 0:
-                if accepted:
-                    largest += 1
-                    present.add(largest)
-                    heapq.heappush(heap, -largest)
-                    seqs.append(int(seq))
-                    ids.append(largest)
-            elif not pd.isna(delete_id):
-                d = int(delete_id)
-                present.discard(d)
-                if d == largest:
-                    while heap and -heap[0] not in present:
-                        heapq.heappop(heap)
-                    if heap:
-                        largest = -heap[0]
-                    elif complete:
-                        largest = 0
-                    else:
-                        raise RuntimeError("replay window exhausted; fetch more present ids")
-        yield pd.DataFrame({"seq": pd.Series(seqs, dtype="int64"), "id": pd.Series(ids, dtype="int64")})
-
-    return run
+        blocks = [[i, i, -1] for i in sorted(top_ids)]
+        deleted: dict[int, int] = {}
+        batch = pd.concat(parts).sort_values("run")
+        first_ids = []
+        for run, deletes, delete_id, entries in zip(*(batch[c].tolist() for c in ("run", "deletes", "delete_id", "entries"))):
+            if deletes:
+                deleted[delete_id] = run
+                while blocks and deleted.get(blocks[-1][1], -1) > blocks[-1][2]:
+                    blocks[-1][1] -= 1
+                    if blocks[-1][1] < blocks[-1][0]:
+                        blocks.pop()
+                if not blocks and not complete:
+                    raise RuntimeError("replay window exhausted; fetch more present ids")
+            first = blocks[-1][1] + 1 if blocks else 1
+            first_ids.append(first)
+            if entries:
+                blocks.append([first, first + entries - 1, run])
+        yield batch[["run", "first_place"]].assign(first_id=first_ids)
+
+    return replay
 
 
 def _rows_before(spark: SparkSession, work: str, before_batch: int, base: DataFrame) -> DataFrame:
@@ -149,7 +162,7 @@ def ledger_replay(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     if not path_exists(spark, f"{work}/events/_SUCCESS"):
         events = replay_events(read_table(spark, tables_dir, "expense_entries"),
                                read_table(spark, tables_dir, "delete_requests"))
-        numbered = consecutive_index(events, ["at", "kind", "event_id"], name="seq")
+        numbered = with_runs(consecutive_index(events, ["at", "kind", "event_id"], name="seq"))
         numbered.withColumn("batch", F.floor(F.col("seq") / F.lit(batch_events)).cast("bigint")) \
             .write.mode("overwrite").partitionBy("batch").parquet(f"{work}/events")
     events = spark.read.parquet(f"{work}/events")
@@ -166,9 +179,16 @@ def ledger_replay(spark: SparkSession, tables_dir: str, work_dir: str | None = N
         done_now += 1
         batch = events.where(F.col("batch") == b)
         top, complete = _top_present_ids(spark, work, b, base, deletes_in.get(b, 0) + 1)
-        compact = batch.select("seq", "kind", "accepted", "delete_id").repartition(1)
-        pairs = compact.mapInPandas(_replay_batch(top, complete), APPENDED)
-        appended = batch.join(pairs, on="seq").select("seq", "id", "date", "category", "description", "amount")
+        # One row per run: the delete that starts it, if any, and the entries accepted until the next one.
+        runs = batch.where(F.col("accepted") | F.col("delete_id").isNotNull()).groupBy("run").agg(
+            F.count("delete_id").alias("deletes"), F.coalesce(F.max("delete_id"), F.lit(0)).alias("delete_id"),
+            F.count_if("accepted").alias("entries"),
+            F.coalesce(F.min(F.when(F.col("accepted"), F.col("place"))), F.lit(0)).alias("first_place"))
+        # Written, so that Spark knows the size of this side of the join.
+        starts = cut_lineage(runs.repartition(1).mapInPandas(_first_ids(top, complete), RUN_STARTS))
+        appended = batch.where("accepted").join(starts, on="run").select(
+            "seq", (F.col("first_id") + F.col("place") - F.col("first_place")).alias("id"),
+            "date", "category", "description", "amount")
         appended.write.mode("overwrite").parquet(f"{work}/appended/batch={b}")
         batch.where((F.col("kind") == 1) & F.col("delete_id").isNotNull()).select(
             F.col("delete_id").alias("id"), "seq").write.mode("overwrite").parquet(f"{work}/tombstones/batch={b}")

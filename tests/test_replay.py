@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import collections
+import random
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -54,3 +56,23 @@ def test_stopped_replay_resumes_without_reapplying(spark, small_dir, scratch_dir
     assert replay.ledger_replay(spark, small_dir, work_dir=work, batch_events=300, stop_after=1) is None
     got = replay.ledger_replay(spark, small_dir, work_dir=work, batch_events=300, snapshot_dir=f"{scratch_dir}/out")
     assert collections.Counter(tuple(r) for r in got.collect()) == brute_force(small_dir)
+
+
+def test_first_ids_follow_the_largest_id_present():
+    """Random short runs, with many deletes of the largest ids, against a set of ids."""
+    draw = random.Random(5)
+    for _ in range(300):
+        stored = sorted(draw.sample(range(1, 12), draw.randint(0, 6)))
+        present, rows, expected = set(stored), [], []
+        for run in range(draw.randint(1, 25)):
+            deletes = int(run > 0)
+            gone = max(present, default=0) - draw.choice([0, 0, 0, 1, 2, -1]) if deletes else 0
+            present.discard(gone if deletes else None)
+            first, entries = max(present, default=0) + 1, draw.randint(0, 3)
+            present.update(range(first, first + entries))
+            rows.append((run, deletes, gone, entries, 0))
+            expected.append(first)
+        draw.shuffle(rows)
+        frame = pd.DataFrame(rows, columns=["run", "deletes", "delete_id", "entries", "first_place"])
+        got = pd.concat(replay._first_ids(stored, True)([frame]))
+        assert got["first_id"].tolist() == expected
