@@ -58,16 +58,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (progress markers), replacing it atomically."""
+    """Write a small text file (progress markers); a stop in between leaves the earlier text or the new one."""
     fs, p = fs_path(spark, path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
     out.write(text.encode("utf-8"))
     out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+    hadoop = jvm.org.apache.hadoop.fs
+    rename = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    rename[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    context.rename(fs.makeQualified(tmp), fs.makeQualified(p), rename)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -49,3 +49,12 @@ def test_local_session_without_setting_gets_one_folder_for_all_calls():
 def test_cluster_session_without_setting_is_refused():
     with pytest.raises(RuntimeError):
         session.shared_root(_Session("spark://cluster:7077"))
+
+
+def test_text_files_are_replaced_whole(spark, scratch_dir):
+    path = f"{scratch_dir}/progress/0"
+    for text in ("first", "second, longer", ""):
+        session.write_text(spark, path, text)
+        assert session.read_text(spark, path) == text
+    fs, folder = session.fs_path(spark, f"{scratch_dir}/progress")
+    assert [f.getPath().getName() for f in fs.listStatus(folder)] == ["0"]
