@@ -58,12 +58,14 @@ RULES = [
     ("ISC", ("isc-named",)), ("ISC", ("isc-grant",)), ("MPL-{v}", ("mpl-notice",)), ("CC-{v}", ("cc-notice",)),
     ("Unlicense", ("public-domain",)), ("{v}", ("spdx",)),
 ]
-#: Every known sentence holds one of these words, so a text without any is passed over.
-MARKS = ("licen", "permission", "redistribution", "provided", "liable", "neither", "public domain")
+#: Every known sentence holds one of these in its normal form, so a text without any is passed over.
+MARKS = ("licen", "permission", "redistribution", "provided", "liable", "neither", "public domain",
+         "creative commons", "cc by", "cc zero", "cc 0")
 #: Other sentences that may stand between two sentences of one rule.
 MOST_BETWEEN = 3
 
 _SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s|\Z)|\n\s*\n|\Z)", re.S)
+_MARKED = re.compile("|".join(mark.replace(" ", r"[\W_]+") for mark in MARKS))
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 
 
@@ -77,8 +79,8 @@ def identify(text: str) -> list[tuple[int, str, str, int, int]]:
     """Known licence sentences of a text in order: (number of the sentence, identifier, version, start, stop)."""
     found = []
     for number, match in enumerate(_SENTENCE.finditer(text)):
-        sentence = normal_form(match.group())
-        if any(mark in sentence for mark in MARKS):
+        if _MARKED.search(match.group().lower()):
+            sentence = normal_form(match.group())
             for name, pattern in _KNOWN.items():
                 if hit := pattern.search(sentence):
                     found.append((number, name, hit.groupdict().get("v") or "", match.start(), match.end()))
@@ -116,8 +118,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():
-                low = (text or "").lower()
-                rows.append(apply_rules(identify(text)) if any(mark.split()[0] in low for mark in MARKS) else [])
+                rows.append(apply_rules(identify(text)) if _MARKED.search((text or "").lower()) else [])
             yield pa.RecordBatch.from_pydict({"id": batch.column("id"), "licenses": pa.array(rows, listed)})
 
     return docs.select("id", "text").mapInArrow(scan, schema)

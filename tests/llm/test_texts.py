@@ -126,6 +126,39 @@ def test_licences_by_sentence_rules(spark):
     assert {r.id: [x.license for x in r.licenses] for r in rows} == {0: [], 1: [], 2: [], 3: ["Apache-2.0"], 4: ["MIT"]}
 
 
+def test_every_licence_sentence_is_found(spark):
+    examples = {
+        "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+        "mit-notice": "The above copyright notice and this permission notice shall be included in all copies",
+        "as-is": 'The software is provided "as is", without warranty of any kind',
+        "no-liability": "In no event shall the authors or copyright holders be liable",
+        "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
+        "isc-as-is": 'The software is provided "as is" and the author disclaims all warranties',
+        "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted",
+        "bsd-source": "Redistributions of source code must retain the above copyright notice",
+        "bsd-binary": "Redistributions in binary form must reproduce the above copyright notice",
+        "bsd-names": "Neither the name of Foo nor its staff may be used to endorse or promote products",
+        "bsd-as-is": 'This software is provided by Foo "as is" and any express or implied warranties',
+        "apache-notice": "Licensed under the Apache License, Version 2.0",
+        "apache-named": "Released under the Apache License",
+        "gpl-notice": "Released under the GNU General Public License, version 3",
+        "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
+        "lgpl-notice": "Under the GNU Lesser General Public License, version 2.1",
+        "agpl-notice": "Under the GNU Affero General Public License, version 3",
+        "mit-named": "Available under the MIT licence",
+        "bsd-named": "Distributed under the 3-clause BSD License",
+        "isc-named": "Released under the ISC License",
+        "mpl-notice": "Subject to the terms of the Mozilla Public License, version 2.0",
+        "cc-notice": "Released under CC BY-SA 4.0",
+        "public-domain": "This is free and unencumbered software released into the public domain",
+        "spdx": "SPDX-License-Identifier: Zlib",
+    }
+    assert {name: [x[1] for x in license_scan.identify(text)] for name, text in examples.items()} == {n: [n] for n in license_scan.SENTENCES}
+    texts = ["Released under CC BY-SA 4.0.", "Available under Creative\nCommons BY 4.0.", "Distributed under a CC-0 1.0.", "A CC to all."]
+    rows = license_scan.scan_licenses(frame(spark, texts)).collect()
+    assert {r.id: [x.license for x in r.licenses] for r in rows} == {0: ["CC-BY-SA-4.0"], 1: ["CC-BY-4.0"], 2: ["CC-0-1.0"], 3: []}
+
+
 def test_toxicity_on_held_out_rows(spark):
     draw = random.Random(3)
     marks = [int(draw.random() < 0.2) for _ in range(1500)]
