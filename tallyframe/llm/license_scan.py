@@ -1,10 +1,11 @@
 """Software and content licences named or quoted in texts.
 
-A text is cut into sentences. Each sentence, in a normal form, is looked up
-among known licence sentences and becomes an identifier; the sequence of
-identifiers is then matched against rules, the more specific first. A notice
-of one sentence is a rule of length one; a licence quoted in full is a rule of
-several sentences that must follow each other in order.
+A text is cut into sentences. Each sentence, in a normal form, is searched for
+known licence sentences, which become identifiers; lists and headers without
+full stops hold several. The sequence of identifiers is then matched against
+rules, the more specific first. A notice of one sentence is a rule of length
+one; a licence quoted in full is a rule of several sentences that must follow
+each other in order.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ SENTENCES = {
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd-source": r"redistributions of source code must retain the above copyright notice",
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
-    "bsd-names": r"neither the name of .{1,200} may be used to endorse or promote products",
-    "bsd-as-is": r"this software is provided by .{1,200} as is and any express or implied warranties",
+    "bsd-names": r"neither the name of .{1,200}? may be used to endorse or promote products",
+    "bsd-as-is": r"this software is provided by .{1,200}? as is and any express or implied warranties",
     "apache-notice": r"licensed under the apache license version (?P<v>\d(?:\.\d)?)",
     "apache-named": r"(?:released|distributed|available|licensed) under the (?:terms of the )?apache license",
     "gpl-notice": r"(?:licensed|released|distributed|available) under the (?:terms of the )?gnu general public license(?: as published by the free software foundation)?(?: either)? version (?P<v>\d)",
-    "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license(?:.{0,80}? version (?P<v>\d))?",
+    "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license(?:(?:(?! under the | mozilla ).){0,80}? version (?P<v>\d))?",
     "lgpl-notice": r"under the (?:terms of the )?gnu lesser general public license(?: as published by the free software foundation)?(?: either)? version (?P<v>\d(?:\.\d)?)",
     "agpl-notice": r"under the (?:terms of the )?gnu affero general public license(?: as published by the free software foundation)?(?: either)? version (?P<v>\d)",
     "mit-named": r"(?:released|distributed|available|licensed) under the (?:terms of the )?mit license",
@@ -41,7 +42,7 @@ SENTENCES = {
     "mpl-notice": r"subject to the terms of the mozilla public license v(?:ersion)? ?(?P<v>\d\.\d)",
     "cc-notice": r"(?:licensed|released|available|distributed) under (?:a |the )?(?:cc|creative commons) (?P<v>(?:by|zero|0)(?: (?:nc|nd|sa))* \d\.\d)",
     "public-domain": r"this is free and unencumbered software released into the public domain",
-    "spdx": r"spdx license identifier (?P<v>[a-z0-9.+]+(?: [a-z0-9.+]+){0,4})",
+    "spdx": r"spdx license identifier (?P<v>.+)",
 }
 #: Licence rules in the order in which they are tried: name, and the sentences that must follow each other.
 RULES = [
@@ -64,7 +65,9 @@ MARKS = ("licen", "permission", "redistribution", "provided", "liable", "neither
 #: Other sentences that may stand between two sentences of one rule.
 MOST_BETWEEN = 3
 
-_SENTENCE = re.compile(r"\S.*?(?:[.!?](?=\s|\Z)|\n\s*\n|\Z)", re.S)
+#: An SPDX tag with its expression is a sentence of its own, as only the spelling there tells where it ends.
+_TAG = r"(?i:spdx[\W_]+licen[cs]e[\W_]+identifier)[\W_]+[\w.+-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+-]+\)*)*"
+_SENTENCE = re.compile(rf"{_TAG}|\S.*?(?:[.!?](?=\s|\Z)|\n\s*\n|(?={_TAG})|\Z)", re.S)
 _MARKED = re.compile("|".join(mark.replace(" ", r"[\W_]+") for mark in MARKS))
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 
@@ -75,37 +78,51 @@ def normal_form(sentence: str) -> str:
     return re.sub(r"\s+", " ", re.sub(r"\.(?!\w)|(?<!\w)\.", " ", words)).strip()
 
 
+def known_sentences(sentence: str) -> list[tuple[int, str, str]]:
+    """Place, identifier and version of all known sentences in a normal form; where two overlap, the one listed first counts."""
+    found, free = [], [(0, len(sentence))]
+    for name, pattern in _KNOWN.items():
+        left = []
+        for start, stop in free:
+            for hit in pattern.finditer(sentence, start, stop):
+                found.append((hit.start(), name, hit.groupdict().get("v") or ""))
+                left.append((start, hit.start()))
+                start = hit.end()
+            left.append((start, stop))
+        free = left
+    return sorted(found)
+
+
 def identify(text: str) -> list[tuple[int, str, str, int, int]]:
     """Known licence sentences of a text in order: (number of the sentence, identifier, version, start, stop)."""
     found = []
     for number, match in enumerate(_SENTENCE.finditer(text)):
         if _MARKED.search(match.group().lower()):
-            sentence = normal_form(match.group())
-            for name, pattern in _KNOWN.items():
-                if hit := pattern.search(sentence):
-                    found.append((number, name, hit.groupdict().get("v") or "", match.start(), match.end()))
-                    break
+            found += [(number, name, version, match.start(), match.end())
+                      for _, name, version in known_sentences(normal_form(match.group()))]
     return found
 
 
 def apply_rules(found: list[tuple[int, str, str, int, int]]) -> list[dict]:
     """Licences of a sequence of known sentences: license, start and stop, in the order of the text."""
-    free, licenses = list(found), []
+    free, licenses = list(enumerate(found)), []
     for license, wanted in RULES:
         k = 0
         while k + len(wanted) <= len(free):
-            run = free[k: k + len(wanted)]
+            run = [r for _, r in free[k: k + len(wanted)]]
             if tuple(r[1] for r in run) == wanted and all(b[0] - a[0] <= MOST_BETWEEN + 1 for a, b in zip(run, run[1:])):
                 version = next((r[2] for r in run if r[2]), "").upper().replace(" ", "-")
-                licenses.append({"license": license.format(v=version).strip("-"), "start": run[0][3], "stop": run[-1][4]})
+                licenses.append((free[k][0], {"license": license.format(v=version).strip("-"), "start": run[0][3], "stop": run[-1][4]}))
                 del free[k: k + len(wanted)]
             else:
                 k += 1
-    return sorted(licenses, key=lambda x: (x["start"], x["license"]))
+    return [license for _, license in sorted(licenses, key=lambda x: x[0])]
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """One row per text: id and licenses, an array of (license, start, stop) in code points.
+    """One row per text: id and licenses, an array of (license, start, stop) in the order of the text.
+
+    Start and stop are those of the sentences that name the licence, in code points.
 
     ``docs`` has ``id`` and ``text``; further columns are ignored. Null, empty
     and unlicensed texts have an empty array; a licence named twice is listed

@@ -159,6 +159,21 @@ def test_every_licence_sentence_is_found(spark):
     assert {r.id: [x.license for x in r.licenses] for r in rows} == {0: ["CC-BY-SA-4.0"], 1: ["CC-BY-4.0"], 2: ["CC-0-1.0"], 3: []}
 
 
+def test_all_licences_of_a_text_without_full_stops(spark):
+    free = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"
+    cases = {
+        "Code: released under the MIT License\nDocs: released under the GNU General Public License, version 3": ["MIT", "GPL-3"],
+        "a: Released under the MIT License\nb: Released under the MIT License": ["MIT", "MIT"],
+        f"{free}\nDocs: licensed under the Apache License, Version 2.0": ["GPL", "Apache-2.0"],
+        f"{free}\nData: subject to the terms of the Mozilla Public License, version 2.0": ["GPL", "MPL-2.0"],
+        f"{free} as published by the Free Software Foundation; either version 3 of the License": ["GPL-3"],
+        "# SPDX-License-Identifier: MIT\n# SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note\nimport os": ["MIT", "GPL-2.0-WITH-LINUX-SYSCALL-NOTE"],
+        "Docs: licensed under CC BY 4.0\nCode: SPDX-License-Identifier: (MIT OR Zlib)\nOther: released under the ISC License": ["CC-BY-4.0", "MIT-OR-ZLIB", "ISC"],
+    }
+    rows = license_scan.scan_licenses(frame(spark, list(cases))).collect()
+    assert {r.id: [x.license for x in r.licenses] for r in rows} == dict(enumerate(cases.values()))
+
+
 def test_toxicity_on_held_out_rows(spark):
     draw = random.Random(3)
     marks = [int(draw.random() < 0.2) for _ in range(1500)]
