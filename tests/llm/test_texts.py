@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+import corpus_pipeline
 from tallyframe.llm import (chat_format, exact_dedup, license_scan, mixing, ngram_join, repeated_windows, secret_scan,
                             sentence_pieces, topk_search, toxicity)
 
@@ -47,6 +48,14 @@ def test_similarity_classes_match_all_pairs(spark, odd_texts):
     assert {r.id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(s), root[k]) for k, s in enumerate(sets)}
 
 
+def test_near_copies_leave_other_texts_of_the_same_id(spark):
+    base, other = " ".join(words(60, 1)), " ".join(words(60, 2))
+    rows = [(7, base), (9, base + " end"), (9, other), (8, other + " end"), (None, base + " stop"), (3, None), (4, "")]
+    docs = spark.createDataFrame(rows + [(9, "alone")], "doc_id long, text string").repartition(3)
+    kept = {tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
+    assert kept == {(7, base), (8, other + " end"), (None, base + " stop"), (3, None), (4, ""), (9, "alone")}
+
+
 def test_exact_classes_keep_the_longest(spark, odd_texts):
     rows = exact_dedup.exact_classes(frame(spark, odd_texts + ["one"])).collect()
     groups = collections.defaultdict(list)
