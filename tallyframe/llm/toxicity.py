@@ -10,7 +10,7 @@ trained on these probabilities and scores every text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -80,8 +80,8 @@ def _votes(column: pa.Array, lexicon: np.ndarray) -> Iterator[tuple[int, int, np
         yield row, len(offsets) - 1, pairs // width, pairs % width
 
 
-def learn_lexicon(marked: DataFrame, size: int) -> np.ndarray:
-    """The word beginnings whose presence tells texts marked toxic from clean ones, at most ``size`` of them.
+def learn_lexicon(marked: DataFrame) -> np.ndarray:
+    """The word beginnings whose presence tells texts marked toxic from clean ones.
 
     ``marked`` has text and toxic (0 or 1). A beginning enters if its
     likelihood-ratio statistic is beyond what the best of so many tried ones
@@ -115,10 +115,20 @@ def learn_lexicon(marked: DataFrame, size: int) -> np.ndarray:
                      + part(rest_k, rest * rate) + part(rest - rest_k, rest * (1 - rate)))
     scored = cut_lineage(counts.where(k > n * rate).where(k >= 3).withColumn("statistic", statistic))
     tried = max(scored.count(), 100)
-    rows = scored.where(F.col("statistic") > 2 * float(np.log(tried)) - 2).orderBy(F.desc("statistic"), "h").limit(size).collect()
+    rows = scored.where(F.col("statistic") > 2 * float(np.log(tried)) - 2).select("h").collect()
     return np.sort(np.array([r.h for r in rows], np.int64).view(np.uint64))
 
 
+def _parts(votes: np.ndarray, rows: int = 2_000) -> Iterator[np.ndarray]:
+    """The votes in double precision, some rows at a time, as a whole copy would need much memory."""
+    return (votes[k: k + rows].astype(np.float64) for k in range(0, max(len(votes), 1), rows))
+
+
+def _blocks(votes: np.ndarray, product: Callable[[np.ndarray, np.ndarray], np.ndarray], column: np.ndarray, rows: int = 2_000) -> np.ndarray:
+    """Sum of ``product`` over parts of the votes and of a column that belongs to them."""
+    return sum(product(v, column[k * rows: (k + 1) * rows]) for k, v in enumerate(_parts(votes, rows)))
+
+
 def label_model(votes: np.ndarray, marks: np.ndarray, steps: int = 30) -> np.ndarray:
     """Probability that each text is toxic, from a generative model of the votes.
 
@@ -134,13 +144,20 @@ def label_model(votes: np.ndarray, marks: np.ndarray, steps: int = 30) -> np.nda
     known = marks >= 0
     chance = np.where(known, np.clip(marks, 0.02, 0.98), np.clip(votes.sum(axis=1) / 2, 0.02, 0.98))
     prior = np.clip(marks[known].mean() if known.any() else 0.05, 1e-4, 1 - 1e-4)
+    together = (votes.T @ votes).astype(np.float64)
     for _ in range(steps):
-        on_toxic = (chance @ votes + 0.05) / (chance.sum() + 1)
-        on_clean = ((1 - chance) @ votes + 0.05) / ((1 - chance).sum() + 1)
-        spread = votes - np.outer(chance, on_toxic) - np.outer(1 - chance, on_clean)
-        scale = np.sqrt((spread ** 2).sum(axis=0)) + 1e-9
-        say = 1 / np.maximum(np.maximum((spread.T @ spread) / np.outer(scale, scale), 0).sum(axis=1), 1)
-        score = np.log(prior / (1 - prior)) + votes @ (say * np.log(on_toxic / on_clean))
+        clean = 1 - chance
+        seen_toxic = _blocks(votes, lambda v, c: c @ v, chance)
+        seen = np.stack([seen_toxic, np.diag(together) - seen_toxic])
+        rates = (seen + 0.05) / (np.array([[chance.sum()], [clean.sum()]]) + 1)
+        # Products of what the votes differ from the rates by, multiplied out so that no second matrix of votes is made.
+        cross = seen.T @ rates
+        overlap = np.array([[chance @ chance, chance @ clean], [chance @ clean, clean @ clean]])
+        spread = together - cross - cross.T + rates.T @ overlap @ rates
+        scale = np.sqrt(np.maximum(np.diag(spread), 0)) + 1e-9
+        say = 1 / np.maximum(np.maximum(spread / np.outer(scale, scale), 0).sum(axis=1), 1)
+        weights = say * np.log(rates[0] / rates[1])
+        score = np.log(prior / (1 - prior)) + np.concatenate([v @ weights for v in _parts(votes)])
         if known.any():
             right = [np.clip((w[known] @ (marks[known] == c) + 1) / (w[known].sum() + 2), 0.001, 0.999)
                      for c, w in ((0, 1 - chance), (1, chance))]
@@ -151,18 +168,21 @@ def label_model(votes: np.ndarray, marks: np.ndarray, steps: int = 30) -> np.nda
 
 def fit_linear(votes: np.ndarray, chance: np.ndarray, penalty: float = 0.05, steps: int = 30) -> tuple[np.ndarray, float]:
     """Logistic regression of the probabilities ``chance`` on the votes, by Newton steps."""
-    x = np.hstack([votes, np.ones((len(votes), 1))]).astype(np.float64)
+    x = np.hstack([votes, np.ones((len(votes), 1), votes.dtype)])
     keep = np.diag(np.append(np.full(votes.shape[1], penalty), 1e-6))
     w = np.zeros(x.shape[1])
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + keep, x.T @ (p - chance) + keep @ w)
+        p = 1 / (1 + np.exp(-np.clip(np.concatenate([v @ w for v in _parts(x)]), -30, 30)))
+        curve = np.sqrt(p * (1 - p) + 1e-6).astype(x.dtype)[:, None]
+        bend = sum((v.T @ v).astype(np.float64) for v in (x[k: k + 2_000] * curve[k: k + 2_000] for k in range(0, len(x), 2_000)))
+        step = np.linalg.solve(bend + keep, _blocks(x, lambda v, c: c @ v, p - chance) + keep @ w)
         w -= step * min(1, 5 / max(np.abs(step).max(), 1e-9))
+        if np.abs(step).max() < 1e-6:
+            break
     return w[:-1], float(w[-1])
 
 
-def train(docs: DataFrame, labels: DataFrame, marked_rows: int = 20_000, other_rows: int = 5_000,
-          lexicon_size: int = 300) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, marked_rows: int = 20_000, other_rows: int = 5_000) -> ToxicityModel:
     """Fit the scorer on at most ``marked_rows`` labelled and ``other_rows`` other texts, chosen by a hash of the id.
 
     ``docs`` has id and text, ``labels`` has id and toxic. Labels other than 0
@@ -174,7 +194,7 @@ def train(docs: DataFrame, labels: DataFrame, marked_rows: int = 20_000, other_r
     others = (docs.select("id").where("id is not null").join(marks, "id", "left_anti").distinct()
               .orderBy(by_hash, "id").limit(other_rows).withColumn("toxic", F.lit(-1)))
     sample = cut_lineage(docs.select("id", "text").join(cut_lineage(marked.union(others)), "id"))
-    lexicon = learn_lexicon(sample.where("toxic >= 0"), lexicon_size)
+    lexicon = learn_lexicon(sample.where("toxic >= 0"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

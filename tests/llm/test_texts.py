@@ -196,6 +196,16 @@ def test_toxicity_on_held_out_rows(spark):
     assert max(r.toxicity for r in toxicity.score_texts(docs, silent).collect()) < 0.7
 
 
+def test_toxicity_knows_every_telling_word(spark):
+    draw = random.Random(9)
+    telling = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(90)]
+    texts = [" ".join(words(10, k)) + (" " + telling[k // 4 % 90] if k % 4 == 0 else "") for k in range(3600)]
+    docs = frame(spark, texts)
+    model = toxicity.train(docs, spark.createDataFrame([(k, int(k % 4 == 0)) for k in range(3600)], "id long, toxic int"))
+    scores = toxicity.score_texts(frame(spark, telling), model).collect()
+    assert len(model.lexicon) >= 5 * 90 - 20 and all(r.toxicity >= 0.7 for r in scores)
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "id long, text string, source string")
     table = sentence_pieces.read_model(sentence_pieces.model_path())
