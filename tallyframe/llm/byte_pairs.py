@@ -10,20 +10,24 @@ merging. The ids are those of the tiktoken library for the same file.
 from __future__ import annotations
 
 import base64
+import json
 import os
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-#: Characters given to the library in one call. Longer texts are cut where a word ends.
-CALL_CHARS = 1 << 19
+#: How texts are cut before merging: contractions, letters, numbers and marks with a space before them, white space.
+WORD = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 
 
 def byte_characters() -> list[str]:
@@ -50,60 +54,59 @@ def build_tokenizer(ranks: dict[bytes, int]) -> str:
     merges = [(written[token[:k]], written[token[k:]]) for token in sorted(ranks, key=ranks.get)
               for k in range(1, len(token)) if token[:k] in ranks and token[k:] in ranks]
     tokenizer = Tokenizer(models.BPE({written[token]: rank for token, rank in ranks.items()}, merges, ignore_merges=True))
-    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, trim_offsets=False)
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, trim_offsets=False, use_regex=False)
     return tokenizer.to_str()
 
 
+class WordTokens:
+    """Token ids of texts, word by word; words met before are not sent to the library again.
+
+    ``words`` is the most that it remembers. When they are full, the earliest half is forgotten.
+    """
+
+    def __init__(self, tokenizer: str, words: int = 1 << 17) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks side by side, not the library
+        self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.words = words
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> np.ndarray:
+        """Ids of the tokens of a text."""
+        words, known = WORD.findall(text), self.known
+        new = [w for w in dict.fromkeys(words) if w not in known]
+        for k in range(0, len(new), 4096):
+            for word, tokens in zip(new[k:], self.tokenizer.encode_batch_fast(new[k: k + 4096], add_special_tokens=False)):
+                known[word] = array("i", tokens.ids).tobytes()
+        ids = np.frombuffer(b"".join([known[w] for w in words]), np.int32)
+        if len(known) > self.words:
+            self.known = dict(islice(known.items(), len(known) // 2, None))
+        return ids
+
+
 @lru_cache(maxsize=1)
-def _loaded(tokenizer: str) -> Tokenizer:
-    """The tokenizer of a worker process, kept for its next tasks. Spark runs the tasks side by side, not the library."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(tokenizer)
+def _word_tokens(tokenizer: str) -> WordTokens:
+    """The tokenizer of a worker process, kept for its next tasks."""
+    return WordTokens(tokenizer)
 
 
 @lru_cache(maxsize=1)
-def _token_bytes(tokenizer: str) -> dict[int, bytes]:
+def _token_bytes(tokenizer: str) -> pa.Array:
+    """The bytes of each token, by id; null where an id is not used."""
     byte_of = {character: b for b, character in enumerate(byte_characters())}
-    return {k: bytes(map(byte_of.__getitem__, token)) for token, k in _loaded(tokenizer).get_vocab().items()}
-
+    ids = json.loads(tokenizer)["model"]["vocab"]
+    found: list[bytes | None] = [None] * (max(ids.values(), default=-1) + 1)
+    for token, k in ids.items():
+        found[k] = bytes(map(byte_of.__getitem__, token))
+    return pa.array(found, pa.binary())
 
-def cut_text(text: str, call_chars: int = CALL_CHARS) -> list[str]:
-    """A text in parts of about ``call_chars`` characters, each but the first starting at a space or line break after a word.
 
-    No token reaches over such a place. A longer run without one stays whole.
-    """
-    parts, start = [], 0
-    while len(text) - start > call_chars:
-        end = re.compile(r"(?<=\S)[ \n]").search(text, start + call_chars)
-        if end is None:
-            break
-        parts.append(text[start: end.start()])
-        start = end.start()
-    return [*parts, text[start:]]
-
-
-def token_lists(tokenizer: Tokenizer, texts: list[str], places: bool,
-                call_chars: int = CALL_CHARS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Ids and first characters of the tokens of each text; the latter only if ``places``."""
-    call = tokenizer.encode_batch if places else tokenizer.encode_batch_fast
-    k = 0
-    while k < len(texts):
-        until, size = k + 1, len(texts[k])
-        while until < len(texts) and size + len(texts[until]) <= call_chars:
-            size += len(texts[until])
-            until += 1
-        if until > k + 1 or size <= call_chars:
-            for found in call(texts[k:until], add_special_tokens=False):
-                yield np.array(found.ids, np.int32), np.array([a for a, _ in found.offsets] if places else [], np.int32)
-        else:
-            ids, starts, before = [], [], 0
-            for part in cut_text(texts[k], call_chars):
-                for found in token_lists(tokenizer, [part], places, len(part)):
-                    ids.append(found[0])
-                    starts.append(found[1] + before)
-                before += len(part)
-            yield np.concatenate(ids), np.concatenate(starts)
-        k = until
+def token_places(ids: np.ndarray, token_bytes: pa.Array) -> np.ndarray:
+    """The place in the text, from 0, of each token's first character; parts of a split character share its place."""
+    tokens = token_bytes.take(pa.array(ids))
+    lengths = pc.binary_length(tokens).to_numpy()
+    data = np.frombuffer(b"".join(tokens.to_pylist()), np.uint8)
+    characters = np.cumsum((data & 0xC0) != 0x80)  # all bytes but those that carry a character on
+    return (characters[np.cumsum(lengths) - lengths] - 1).astype(np.int32)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -131,10 +134,12 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", to: str = "token_i
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        loaded = _loaded(shared.value)
+        words = _word_tokens(shared.value)
         for batch in batches:
-            found = list(token_lists(loaded, [t or "" for t in batch.column(text).to_pylist()], places is not None))
-            new = [_lists([f[k] for f in found]) for k in range(len(names))]
+            ids = [words.encode(t.as_py() or "") for t in batch.column(text)]
+            new = [_lists(ids)]
+            if places:
+                new.append(_lists([token_places(i, _token_bytes(shared.value)) for i in ids]))
             yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=schema.names)
 
     return df.mapInArrow(run, schema)
@@ -154,9 +159,14 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", to: str = "dec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = _token_bytes(shared.value)
         for batch in batches:
-            joined = [b"".join([of[k] for k in row or [] if k is not None]) for row in batch.column(ids).to_pylist()]
-            column = pa.array([b.decode("utf-8", "replace") for b in joined], pa.string()) if as_text else \
-                pa.array(joined, pa.binary())
+            rows = batch.column(ids)
+            tokens = of.take(rows.flatten())
+            if tokens.null_count > rows.flatten().null_count:
+                raise ValueError("a token id is not in the vocabulary")
+            ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(rows), 0))).astype(np.int32)
+            column = pc.binary_join(pa.ListArray.from_arrays(ends, pc.fill_null(tokens, b"")), b"")
+            if as_text:
+                column = pa.array([b.decode("utf-8", "replace") for b in column.to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, column], names=schema.names)
 
     return df.mapInArrow(run, schema)

@@ -55,12 +55,18 @@ def test_places_name_the_characters_of_each_token(spark, ranks):
     assert row.starts == at and len(set(at)) < len(at)  # some character is split
 
 
-def test_long_texts_are_cut_only_between_tokens(ranks, library, texts):
-    tokenizer = byte_pairs._loaded(byte_pairs.build_tokenizer(ranks))
-    some = [t or "" for t in texts]
-    whole = list(byte_pairs.token_lists(tokenizer, some, True))
-    for (ids, starts), (cut_ids, cut_starts) in zip(whole, byte_pairs.token_lists(tokenizer, some, True, call_chars=7), strict=True):
-        assert ids.tolist() == cut_ids.tolist() and starts.tolist() == cut_starts.tolist()
+def test_forgetting_words_changes_nothing(ranks, library, texts):
+    words = byte_pairs.WordTokens(byte_pairs.build_tokenizer(ranks), words=50)
+    for text in texts:
+        assert words.encode(text or "").tolist() == library.encode_ordinary(text or "")
+    assert len(words.known) < 200
+
+
+def test_every_character_is_cut_alike(ranks, library):
+    words = byte_pairs.WordTokens(byte_pairs.build_tokenizer(ranks))
+    for character in map(chr, [*range(0x3100), *range(0x1F000, 0x1FB00)]):
+        text = f"a{character} {character}1{character}!{character}"
+        assert words.encode(text).tolist() == library.encode_ordinary(text)
 
 
 def test_ids_that_stop_inside_a_character(spark, ranks):
@@ -69,6 +75,8 @@ def test_ids_that_stop_inside_a_character(spark, ranks):
     df = spark.createDataFrame([([ranks[b"a"], *part],), (None,), ([],), ([None, ranks[b"a"]],)], "token_ids array<int>")
     assert [r.decoded for r in byte_pairs.decode(df, tokenizer).collect()] == ["a�", "", "", "a"]
     assert bytes(byte_pairs.decode(df, tokenizer, as_text=False).first().decoded) == b"a" + "🙂".encode()[:2]
+    with pytest.raises(Exception, match="out of bounds"):
+        byte_pairs.decode(spark.createDataFrame([([len(ranks) + 9],)], "token_ids array<int>"), tokenizer).collect()
 
 
 def test_document_tokens(spark, odd_dir, library, tmp_path):
