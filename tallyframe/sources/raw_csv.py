@@ -9,10 +9,13 @@ a distributed read has no row order of its own.
 
 from __future__ import annotations
 
+import csv
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.session import path_exists
+from tallyframe.sources.csv_records import read_records
 
 # Cell texts that mean "missing", as the pandas CSV reader treats them by default.
 MISSING_TOKENS = (
@@ -26,6 +29,12 @@ TRUE_TEXT = ("True", "TRUE", "true")
 FALSE_TEXT = ("False", "FALSE", "false")
 _EDGE = r"^[ \t]+|[ \t]+$"
 
+# How one record is split into cells; multiLine keeps line breaks inside quotes as they are.
+PARSE_OPTIONS = {
+    "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "true", "mode": "PERMISSIVE",
+}
+
 
 def missing_to_null(cell: Column) -> Column:
     """Null for any missing-value token, the text unchanged otherwise."""
@@ -43,7 +52,7 @@ def type_counts(cells: DataFrame, cols: list[str]) -> dict[str, str]:
     """
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
-        v = F.col(c)
+        v = F.col(f"`{c}`")
         aggs += [
             F.count_if(v.isNull()).alias(f"m{i}"),
             F.count_if(v.rlike(WHOLE)).alias(f"w{i}"),
@@ -75,26 +84,36 @@ def cast_cell(cell: Column, kind: str) -> Column:
     return cell
 
 
-def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def header_names(record: str) -> list[str]:
+    """Column names of a header record: blank ones are ``Unnamed: <place>``, repeated ones get _1, _2, ..."""
+    names: list[str] = []
+    for k, name in enumerate(next(csv.reader([record], strict=False), [])):
+        name = wanted = name or f"Unnamed: {k}"
+        n = 0
+        while name in names:
+            n += 1
+            name = f"{wanted}_{n}"
+        names.append(name)
+    return names
+
+
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headed CSV file or folder with inferred types and a ``_row`` file-order column.
 
-    A missing path is an error. ``multi_line`` allows quoted line breaks but
-    stops Spark from splitting a file across tasks, so it is off by default.
+    Quoted fields may hold line breaks; large files are still read in several
+    parts. Every file of a folder has a header, and the first file's names are
+    used. Short records have nulls at the end, further fields of long ones are
+    left out. A missing path is an error, a file without a header as well.
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    raw = (
-        spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-        .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-        .option("multiLine", "true" if multi_line else "false").option("inferSchema", "false")
-        .csv(path)
-    )
-    cols = raw.columns
-    order = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("pos"),
-    )
-    cells = raw.select(order.alias("_row"), *[missing_to_null(F.col(f"`{c}`")).alias(c) for c in cols])
+    records = read_records(spark, path)
+    header = records.where("header").orderBy("_row").select("record").first()
+    if header is None:
+        raise ValueError(f"{path} has no header")
+    cols = header_names(header["record"].lstrip("\ufeff"))
+    schema = ", ".join(f"c{k} string" for k in range(len(cols)))
+    parsed = records.where("NOT header").select("_row", F.from_csv("record", schema, PARSE_OPTIONS).alias("_c"))
+    cells = parsed.select("_row", *[missing_to_null(F.col(f"_c.c{k}")).alias(c) for k, c in enumerate(cols)])
     kinds = type_counts(cells, cols)
     return cells.select("_row", *[cast_cell(F.col(f"`{c}`"), kinds[c]).alias(c) for c in cols])
