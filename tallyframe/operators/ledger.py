@@ -116,7 +116,11 @@ def delete_expenses(expenses: DataFrame, requests: DataFrame) -> DataFrame:
 
 def unmatched_deletes(expenses: DataFrame, requests: DataFrame) -> DataFrame:
     """Each distinct request text that removes nothing, with its problem and how many requests carry it."""
-    parsed = parsed_delete_requests(requests)
+    return unmatched_requests(expenses, parsed_delete_requests(requests))
+
+
+def unmatched_requests(expenses: DataFrame, parsed: DataFrame) -> DataFrame:
+    """The same for requests that :func:`parsed_delete_requests` has read."""
     numbers = parsed.where(F.col("status") == "ok")
     # Look the requested ids up in the ledger, not the other way round: the ledger is scanned once,
     # never shuffled, and the requested ids are broadcast when the size check allows.

@@ -4,11 +4,9 @@
   without funnelling them through one task: rows are range-partitioned on the
   order, each partition numbers its own rows, and a per-partition offset
   (one small row per partition) is added.
-* :func:`exact_medians` finds exact medians of several columns without
-  holding every distinct value in one aggregation buffer: an approximate
-  quantile brackets the middle rank, rows below the bracket are counted, and
-  only the value histogram inside the bracket is brought back, narrowing the
-  bracket first if it is still wide.
+* :func:`exact_medians` finds exact medians of several columns by counting
+  values in a fixed number of parts of the range that holds the middle, and
+  then of the part where it lies, until one value is left.
 * :func:`most_frequent` picks each column's most frequent value with two
   partial aggregations.
 """
@@ -67,111 +65,61 @@ def _case(col_name: Column, mapping: dict[str, float | None]) -> Column:
     return expr if expr is not None else F.lit(None).cast("double")
 
 
-def exact_medians(
-    df: DataFrame,
-    cols: list[str],
-    accuracy: int = 10000,
-    max_histogram: int = 50000,
-    single_buffer_rows: int = 2_000_000,
-    rows: int | None = None,
-) -> dict[str, float | None]:
+def exact_medians(df: DataFrame, cols: list[str], bins: int = 4096) -> dict[str, float | None]:
     """Exact median of each column's present values (NaN is missing); None for an all-missing column.
 
-    With an even count the median is the mean of the two middle values.
-    Tables of at most ``single_buffer_rows`` rows (``rows``, if known, else
-    counted) use Spark's exact ``median`` directly, whose buffer is then
-    bounded by that many values; larger tables use the bracketing method.
+    With an even count the median is the mean of the two middle values. Each
+    pass divides the range that still holds the middle into ``bins`` parts and
+    counts them, so no task or driver holds more than ``bins`` rows a column.
+    A part whose smallest and largest value are the same settles the column.
     """
     if not cols:
         return {}
-    if rows is None:
-        rows = df.count()
-    if rows <= single_buffer_rows:
-        got = df.agg(*[F.median(nan_to_null(F.col(c).cast("double"))).alias(c) for c in cols]).first()
-        return {c: got[c] for c in cols}
-    delta = 5.0 / accuracy
-    aggs = []
-    for c in cols:
-        v = nan_to_null(F.col(c).cast("double"))
-        aggs += [
-            F.count(v).alias(f"n_{c}"),
-            F.percentile_approx(v, [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy).alias(f"q_{c}"),
-        ]
-    first = df.agg(*aggs).first()
-    n = {c: int(first[f"n_{c}"]) for c in cols}
-    lo = {c: (first[f"q_{c}"][0] if first[f"q_{c}"] else None) for c in cols}
-    hi = {c: (first[f"q_{c}"][1] if first[f"q_{c}"] else None) for c in cols}
-    todo = [c for c in cols if n[c] > 0]
-    result: dict[str, float | None] = {c: None for c in cols if n[c] == 0}
-    stacked = _stacked(df, todo) if todo else None
-    rounds = 0
-    while todo:
-        rounds += 1
-        lo_e = _case(F.col("c"), {c: (lo[c] if lo[c] is not None else -math.inf) for c in todo})
-        hi_e = _case(F.col("c"), {c: (hi[c] if hi[c] is not None else math.inf) for c in todo})
-        present = stacked.where(F.col("c").isin(*todo) & F.col("v").isNotNull())
-        inside = (F.col("v") >= lo_e) & (F.col("v") <= hi_e)
-        sizes = {
-            r["c"]: r
-            for r in present.groupBy("c")
-            .agg(
-                F.count_if(F.col("v") < lo_e).alias("below"),
-                F.count_if(inside).alias("inside"),
-                F.approx_count_distinct(F.when(inside, F.col("v")), 0.02).alias("distinct"),
-            )
-            .collect()
-        }
-        ready, narrow = [], []
-        for c in todo:
-            below, ins, dist = sizes[c]["below"], sizes[c]["inside"], sizes[c]["distinct"]
-            k1, k2 = (n[c] + 1) // 2, (n[c] + 2) // 2
-            if not (below < k1 and k2 <= below + ins):
-                # The bracket missed a middle rank: open the side that missed.
-                if below >= k1:
-                    lo[c] = None
-                if k2 > below + ins:
-                    hi[c] = None
-                narrow.append((c, None))
-            elif dist > max_histogram and rounds < 8:
-                narrow.append((c, (below, ins, k1, k2)))
-            else:
-                ready.append(c)
-        if ready:
-            hist = (
-                present.where(F.col("c").isin(*ready) & inside)
-                .groupBy("c", "v")
-                .agg(F.count(F.lit(1)).alias("cnt"))
-                .collect()
-            )
-            by_col: dict[str, list[tuple[float, int]]] = {c: [] for c in ready}
-            for r in hist:
-                by_col[r["c"]].append((r["v"], r["cnt"]))
-            for c in ready:
-                below = sizes[c]["below"]
-                k1, k2 = (n[c] + 1) // 2, (n[c] + 2) // 2
-                seen, v1, v2 = below, None, None
-                for value, cnt in sorted(by_col[c]):
-                    if v1 is None and seen + cnt >= k1:
-                        v1 = value
-                    if seen + cnt >= k2:
-                        v2 = value
-                        break
-                    seen += cnt
-                result[c] = (v1 + v2) / 2.0
-        shrink = [(c, info) for c, info in narrow if info is not None]
-        if shrink:
-            # Quantiles of the values inside each bracket, at the middle ranks' positions in it.
-            aggs = []
-            for c, (below, ins, k1, k2) in shrink:
-                f_lo = max(0.0, (k1 - below) / ins - delta)
-                f_hi = min(1.0, (k2 - below) / ins + delta)
-                in_c = F.when((F.col("c") == F.lit(c)) & inside, F.col("v"))
-                aggs.append(F.percentile_approx(in_c, [f_lo, f_hi], accuracy).alias(f"q_{c}"))
-            q = present.agg(*aggs).first()
-            for c, _ in shrink:
-                lo[c], hi[c] = q[f"q_{c}"][0], q[f"q_{c}"][1]
-        todo = [c for c, _ in narrow]
-    return result
+    values = {c: nan_to_null(F.col(c).cast("double")) for c in cols}
+    ends = df.agg(*[f(v).alias(f"{name}{k}") for k, v in enumerate(values.values())
+                    for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]).first()
+    result: dict[str, float | None] = {}
+    # Per open column: the range that holds the middle, and the places of the two middle values in it, from 0.
+    ranges = {c: (ends[f"lo{k}"], ends[f"hi{k}"], (ends[f"n{k}"] - 1) // 2, ends[f"n{k}"] // 2) for k, c in enumerate(cols)}
+    stacked = _stacked(df, cols)
+    while True:
+        for c, (low, high, first, _) in list(ranges.items()):
+            if low is None or low == high:
+                result[c] = low
+                del ranges[c]
+        if not ranges:
+            return {c: result[c] for c in cols}
+        low, high = (_case(F.col("c"), {c: r[k] for c, r in ranges.items()}) for k in (0, 1))
+        counts: dict[str, list] = {c: [] for c in ranges}
+        inside = stacked.where(F.col("c").isin(*ranges) & F.col("v").between(low, high))
+        for r in inside.groupBy("c", _bin(F.col("v"), low, high, bins).alias("bin")).agg(
+                F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect():
+            counts[r["c"]].append((r["lo"], r["hi"], r["n"]))
+        for c, (_, _, first, second) in list(ranges.items()):
+            before = 0
+            parts = sorted(counts[c])
+            for k, (lo, hi, n) in enumerate(parts):
+                if second < before + n:  # both middle values lie here
+                    ranges[c] = (lo, hi, first - before, second - before)
+                    break
+                if first < before + n:  # they are the last value here and the first of the next part
+                    result[c] = _mean(hi, parts[k + 1][0])
+                    del ranges[c]
+                    break
+                before += n
+
+
+def _mean(a: float, b: float) -> float:
+    """The mean of two values, also where their sum is no longer finite."""
+    return (a + b) / 2.0 if math.isfinite(a + b) or math.isinf(a) or math.isinf(b) else a / 2.0 + b / 2.0
+
+
+def _bin(v: Column, low: Column, high: Column, bins: int) -> Column:
+    """The part of the range that a value lies in; the ends always lie in different parts. Infinite ends have parts of their own."""
+    most = 1.7976931348623157e308
+    finite = lambda x: F.greatest(F.least(x, F.lit(most)), F.lit(-most)) / 4
+    place = (finite(v) - finite(low)) / (finite(high) - finite(low)) * F.lit(bins)
+    return F.when(v == low, -2).when(v == high, bins).when(finite(high) == finite(low), 0).otherwise(F.least(F.floor(place), F.lit(bins - 1)).cast("int"))
 
 
 def most_frequent(df: DataFrame, cols: list[str]) -> dict[str, str | None]:

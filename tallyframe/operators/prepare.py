@@ -25,6 +25,8 @@ def round_half_even_value(v: float | None, places: int) -> float | None:
     if math.isinf(v):
         return v
     scale = 10.0**places
+    if abs(v) >= 2.0**53:  # whole numbers from here on; times the scale, the largest would no longer be finite
+        return v
     return float(round(v * scale)) / scale + 0.0
 
 
@@ -87,7 +89,6 @@ def fill_values(
     numeric_cols: list[str],
     text_cols: list[str],
     strategy: str = "auto",
-    rows: int | None = None,
 ) -> dict[str, object]:
     """Fill value per column: numeric median ('auto') or mean ('mean') rounded to 4 places, text mode.
 
@@ -96,7 +97,7 @@ def fill_values(
     if strategy not in ("auto", "mean"):
         raise ValueError(f"unknown fill strategy {strategy!r}; use 'auto' or 'mean'")
     if strategy == "auto":
-        centre = exact_medians(df, numeric_cols, rows=rows)
+        centre = exact_medians(df, numeric_cols)
     else:
         got = df.agg(*[F.avg(nan_to_null(F.col(c).cast("double"))).alias(c) for c in numeric_cols]).first() \
             if numeric_cols else {}

@@ -100,7 +100,7 @@ def clean_table(
         after = 0
     else:
         fills = prepare.fill_values(base, [c for c in numeric if counts[c] > 0], [c for c in text if counts[c] > 0],
-                                    missing, rows=rows)
+                                    missing)
         for c, v in fills.items():
             metric = ("median" if missing == "auto" else "mean") if c in numeric else "mode"
             if isinstance(v, str):

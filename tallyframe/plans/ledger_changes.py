@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions import month_start
 from tallyframe.operators import ledger
 from tallyframe.session import cut_lineage, new_folder
-from tallyframe.sources import csv_files, tables
+from tallyframe.sources import csv_files, ledger_files, tables
 from tallyframe.sources.tables import read_table
 
 
@@ -48,12 +48,17 @@ def add_expenses(spark: SparkSession, tables_dir: str, snapshot_dir: str | None
 
 def delete_expenses(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None,
                     report_dir: str | None = None) -> DataFrame:
-    """The ledger without the rows named by delete requests, as a new snapshot; misses reported."""
-    expenses = tables.expenses(spark, tables_dir)
-    requests = read_table(spark, tables_dir, "delete_requests")
-    ledger.unmatched_deletes(expenses, requests).write.mode("errorifexists").parquet(
+    """The ledger without the rows named by delete requests, as a new snapshot; misses reported.
+
+    The snapshot names the stored files that hold no such row and has new ones for the others.
+    """
+    # Read once and written: the deletion and the report both use the parsed requests.
+    requests = cut_lineage(ledger.parsed_delete_requests(read_table(spark, tables_dir, "delete_requests")))
+    left, removed = ledger_files.delete_ids(spark, f"{tables_dir.rstrip('/')}/expenses.parquet", requests,
+                                            snapshot_dir or new_folder(spark, "ledger"))
+    ledger.unmatched_requests(removed, requests).write.mode("errorifexists").parquet(
         report_dir or new_folder(spark, "quarantine/deletes"))
-    return write_snapshot(ledger.delete_expenses(expenses, requests), snapshot_dir or new_folder(spark, "ledger"))
+    return left
 
 
 def set_budgets(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None,

@@ -132,7 +132,7 @@ def fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, numeric, _ = _split(df)
     stats = prepare.scale_statistics(df, numeric)
     rows = df.count()
-    medians = exact_medians(df, numeric, rows=rows)
+    medians = exact_medians(df, numeric)
     data = [
         (c, int(stats[c]["n"]), int(rows - stats[c]["n"]), medians[c], stats[c]["mean"], stats[c]["std"],
          stats[c]["min"], stats[c]["max"])

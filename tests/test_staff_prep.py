@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import statistics
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,19 +38,26 @@ def test_staff_job_matches_sql(spark, request, name, which):
     assert_same_rows(df, tables_dir, reference_sql()[name])
 
 
-def test_bracketed_median_matches_single_buffer(spark, odd_dir):
+@pytest.mark.parametrize("bins", [16, 4096])
+def test_medians_do_not_depend_on_the_number_of_parts(spark, odd_dir, bins):
     df = staff_prep.staff(spark, odd_dir)
     cols = ["age", "salary", "score", "experience"]
-    exact = ordering.exact_medians(df, cols)
-    bracketed = ordering.exact_medians(df, cols, accuracy=50, max_histogram=20, single_buffer_rows=0)
-    assert bracketed == exact
+    present = {c: [r[0] for r in df.select(F.col(c).cast("double")).collect() if r[0] is not None and not math.isnan(r[0])] for c in cols}
+    assert ordering.exact_medians(df, cols, bins) == {c: statistics.median(v) for c, v in present.items()}
+
+
+@pytest.mark.parametrize("values, median", [
+    ([1.0, 2.0, 3.0, 10.0, None], 2.5), ([None, float("nan")], None), ([7.0], 7.0), ([1e308, 1.7e308], 1.35e308),
+    ([-1e308, 1e-300, 2e-300, 3e-300, 1e308], 2e-300), ([float("inf"), 1.0, 2.0], 2.0), ([float("-inf"), float("inf"), 4.0], 4.0),
+    ([float("inf"), float("inf"), 1.0], float("inf")), ([0.1, 0.1 + 2 ** -56, 0.2], 0.1 + 2 ** -56), ([-5.0, -4.0], -4.5)])
+def test_median_edge_cases(spark, values, median):
+    df = spark.createDataFrame([(v, None) for v in values], "x double, y double")
+    assert ordering.exact_medians(df, ["x", "y"]) == {"x": median, "y": None}
 
 
-def test_median_edge_cases(spark):
-    df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, None), (10.0, None), (None, None)], "x double, y double")
-    for limit in (0, 10):
-        got = ordering.exact_medians(df, ["x", "y"], single_buffer_rows=limit, accuracy=20, max_histogram=1)
-        assert got == {"x": 2.5, "y": None}
+def test_very_large_fill_values(spark):
+    df = spark.createDataFrame([(1.2e308,), (None,)], "x double")
+    assert prepare.fill_values(df, ["x"], []) == prepare.fill_values(df, ["x"], [], "mean") == {"x": 1.2e308}
 
 
 def test_mode_ties_go_to_smallest(spark):
@@ -121,11 +131,11 @@ def test_approx_jobs_within_bounds(spark, odd_dir):
     assert filled.where(F.col("age").isNull()).count() == 0
 
 
-def test_bracketed_median_with_a_value_holding_most_rows(spark):
+def test_median_with_a_value_holding_many_rows(spark):
     df = spark.range(0, 50001).select(
         F.when(F.col("id") % 5 < 2, F.lit(5.0)).otherwise((F.col("id") * 7919 % 10007).cast("double")).alias("x"),
         F.when(F.col("id") % 3 == 0, F.lit(None)).otherwise(F.col("id").cast("double")).alias("y"),
     )
     want = {r: v for r, v in df.agg(F.median("x").alias("x"), F.median("y").alias("y")).first().asDict().items()}
-    got = ordering.exact_medians(df, ["x", "y"], accuracy=100, max_histogram=50, single_buffer_rows=0)
+    got = ordering.exact_medians(df, ["x", "y"], bins=50)
     assert got == want
