@@ -7,6 +7,8 @@ Redelivered records (equal entry or request ids) count once.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from tallyframe.functions.text import (
     whole_number_status,
 )
 from tallyframe.operators.ordering import consecutive_index
-from tallyframe.session import broadcast_if_small
+from tallyframe.session import broadcast_if_small, cut_lineage
 from tallyframe.sources.tables import CATEGORIES, EXPENSE_COLUMNS, MONEY
 
 ENTRY_RESULT_COLUMNS = ["entry_id", "status", "reason", "category", "description", "amount", "date"]
@@ -189,3 +191,35 @@ def rejected_entries_summary(entries: DataFrame, categories=CATEGORIES) -> DataF
         F.col("n_rejected").cast("bigint"),
         (F.col("n_rejected") / F.col("_all")).cast("double").alias("share"),
     )
+
+
+def repair_rows(expenses: DataFrame, categories=CATEGORIES) -> tuple[DataFrame, DataFrame]:
+    """(repaired ledger, rows left out with their reason): every row meets the entry rules and every id names one expense.
+
+    A category is matched apart from edge spaces and the case of A-Z; a blank
+    description becomes ``N/A``. Rows without a listed category, an amount above
+    0.00 or a date are left out, and equal rows count once. Of different rows
+    with one id the first by date, category, description and amount keeps it;
+    the others get new ids after the largest one stored, in order of their old
+    id and those columns. Repairing the result again changes nothing.
+    """
+    lower = lambda c: F.translate(c, string.ascii_uppercase, string.ascii_lowercase)
+    typed = lower(strip_edges("category"))
+    names = F.create_map(*[x for c in categories for x in (F.lit(c.translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase))), F.lit(c))])
+    description = strip_edges(F.coalesce("description", F.lit("")))
+    checked = expenses.select(
+        *EXPENSE_COLUMNS, names[typed].alias("_category"), F.when(description == "", "N/A").otherwise(description).alias("_description"))
+    reason = (F.when(F.col("_category").isNull(), "category").when(F.col("amount").isNull() | (F.col("amount") <= 0), "amount")
+              .when(F.col("date").isNull(), "date").when(F.col("id").isNull(), "id"))
+    checked = checked.withColumn("reason", reason)
+    left_out = checked.where("reason IS NOT NULL").select(*EXPENSE_COLUMNS, "reason")
+    rows = cut_lineage(checked.where("reason IS NULL").select(
+        "id", "date", F.col("_category").alias("category"), F.col("_description").alias("description"), "amount").distinct())
+    # The first row of an id is found by partial minima, and the others by all five columns, which no two rows share:
+    # an id that a third of all rows carry is never in one task.
+    fields = ["date", "category", "description", "amount"]
+    first = rows.groupBy("id").agg(F.min(F.struct(*fields)).alias("r")).select("id", "r.*")
+    others = rows.join(first, EXPENSE_COLUMNS, "left_anti").withColumnRenamed("id", "old_id")
+    largest = expenses.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    renamed = consecutive_index(others, ["old_id", *fields], name="id", start=largest + 1)
+    return first.select(*EXPENSE_COLUMNS).unionByName(renamed.select(*EXPENSE_COLUMNS)), left_out

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import money_text, month_start
+from tallyframe.session import cut_lineage
 from tallyframe.sources.tables import CATEGORIES, MONEY
 
 
@@ -278,3 +279,41 @@ def yearly_summary(expenses: DataFrame) -> DataFrame:
                 F.lit("all").alias("level"), F.coalesce("total", F.lit(0)).cast(MONEY).alias("total"))
         )
     )
+
+
+def limit_history(budgets: DataFrame, edits: DataFrame) -> DataFrame:
+    """The limit in force at each month's end: category, monthly_limit, since (month), until (month, exclusive; null for the latest).
+
+    ``budgets`` holds before any edit, its null limits count as 0.00. ``edits``
+    has change_id, changed_at, category and monthly_limit, valid ones only; the
+    last edit of a month decides, by time and then change_id.
+    """
+    last = edits.groupBy("category", month_start(F.to_date("changed_at")).alias("since")).agg(
+        F.max_by("monthly_limit", F.struct("changed_at", "change_id")).alias("monthly_limit"))
+    # Budgets sort before every month: null comes first.
+    stored = budgets.select("category", F.lit(None).cast("date").alias("since"), F.coalesce("monthly_limit", F.lit(0)).cast(MONEY).alias("monthly_limit"))
+    by_month = Window.partitionBy("category").orderBy("since")
+    return stored.unionByName(last).withColumn("until", F.lead("since").over(by_month))
+
+
+def historic_budget_check(expenses: DataFrame, budgets: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every month's spend against the limit in force at its end; later edits never change a month.
+
+    One row per month with any expense and category with a limit then.
+    """
+    dated = expenses.where(F.col("date").isNotNull()).groupBy(month_start("date").alias("month"), "category").agg(_money_sum().alias("spent"))
+    dated = cut_lineage(dated)
+    months = dated.select("month").distinct()
+    ends = months.agg(F.min("month").alias("first"), F.max("month").alias("last")).first()
+    if ends["first"] is None:
+        months_of = F.array().cast("array<date>")
+    else:
+        since = F.greatest(F.coalesce("since", F.lit(ends["first"])), F.lit(ends["first"]))
+        until = F.least(F.coalesce(F.add_months("until", -1), F.lit(ends["last"])), F.lit(ends["last"]))
+        months_of = F.when(since <= until, F.sequence(since, until, F.expr("interval 1 month")))
+    limits = limit_history(budgets, edits).select("category", "monthly_limit", F.explode(months_of).alias("month"))
+    checked = limits.join(months, "month", "left_semi").join(dated, ["month", "category"], "left")
+    spent = F.coalesce("spent", F.lit(0)).cast(MONEY)
+    remaining = (F.col("monthly_limit") - spent).cast(MONEY)
+    return checked.select("month", "category", "monthly_limit", spent.alias("spent"), remaining.alias("remaining"),
+                          F.when(remaining >= 0, "ok").otherwise("over").alias("status"))

@@ -87,6 +87,13 @@ def invalid_ledger_rows(spark: SparkSession, tables_dir: str, quarantine_dir: st
     return write_snapshot(bad, quarantine_dir or new_folder(spark, "quarantine/ledger_rows"))
 
 
+def repair_ledger(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None, quarantine_dir: str | None = None) -> DataFrame:
+    """The stored ledger with every row made valid and every id unique, as a new snapshot; rows left out are quarantined."""
+    repaired, left_out = ledger.repair_rows(tables.expenses(spark, tables_dir))
+    left_out.write.mode("errorifexists").parquet(quarantine_dir or new_folder(spark, "quarantine/ledger_repair"))
+    return write_snapshot(repaired, snapshot_dir or new_folder(spark, "ledger"))
+
+
 def ledger_round_trip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The ledger written as a headed CSV snapshot and read back with the ledger schema."""
     folder = folder or new_folder(spark, "ledger_csv")

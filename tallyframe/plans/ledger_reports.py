@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators import reports, trends
+from tallyframe.operators import ledger, reports, trends
 from tallyframe.sources import tables
+from tallyframe.sources.tables import read_table
 
 
 def latest_ledger_day(expenses: DataFrame):
@@ -141,3 +142,9 @@ def budget_pace_forecast(spark: SparkSession, tables_dir: str, as_of=None) -> Da
 def category_spend_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spend per category and day of the week."""
     return trends.category_spend_by_weekday(tables.expenses(spark, tables_dir))
+
+
+def historic_budget_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every past month's spend against the limit that was in force at its end."""
+    edits = ledger.budget_edits(read_table(spark, tables_dir, "budget_changes")).where("reason IS NULL")
+    return reports.historic_budget_check(tables.expenses(spark, tables_dir), tables.budgets(spark, tables_dir), edits)

@@ -30,10 +30,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.operators import ledger
+from tallyframe.operators import ledger, totals
 from tallyframe.operators.ordering import consecutive_index
-from tallyframe.session import cut_lineage, new_folder, path_exists, read_text, write_text
-from tallyframe.sources import tables
+from tallyframe.session import broadcast_if_small, cut_lineage, new_folder, path_exists, read_text, write_text
+from tallyframe.sources import ledger_files, tables
 from tallyframe.sources.tables import read_table
 
 RUN_STARTS = "run bigint, first_place bigint, first_id bigint"
@@ -148,16 +148,13 @@ def _top_present_ids(spark: SparkSession, work: str, before_batch: int, base: Da
         want *= 2
 
 
-def ledger_replay(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
-                  batch_events: int = 1_000_000, snapshot_dir: str | None = None,
-                  stop_after: int | None = None) -> DataFrame | None:
-    """The ledger after replaying every event in order; restartable with the same ``work_dir``.
+def apply_events(spark: SparkSession, tables_dir: str, work: str, batch_events: int = 1_000_000,
+                 stop_after: int | None = None) -> bool:
+    """Replay the events into ``work`` (appended rows and tombstones per batch); True once all are applied.
 
-    ``stop_after`` replays at most that many batches in this call and
-    returns None if batches remain; a later call with the same ``work_dir``
-    carries on.
+    Batches that an earlier call finished are skipped. ``stop_after`` ends the
+    call after that many others.
     """
-    work = work_dir or new_folder(spark, "replay")
     base = tables.expenses(spark, tables_dir)
     if not path_exists(spark, f"{work}/events/_SUCCESS"):
         events = replay_events(read_table(spark, tables_dir, "expense_entries"),
@@ -175,7 +172,7 @@ def ledger_replay(spark: SparkSession, tables_dir: str, work_dir: str | None = N
         if read_text(spark, f"{work}/progress/{b}") is not None:
             continue
         if stop_after is not None and done_now >= stop_after:
-            return None
+            return False
         done_now += 1
         batch = events.where(F.col("batch") == b)
         top, complete = _top_present_ids(spark, work, b, base, deletes_in.get(b, 0) + 1)
@@ -193,13 +190,64 @@ def ledger_replay(spark: SparkSession, tables_dir: str, work_dir: str | None = N
         batch.where((F.col("kind") == 1) & F.col("delete_id").isNotNull()).select(
             F.col("delete_id").alias("id"), "seq").write.mode("overwrite").parquet(f"{work}/tombstones/batch={b}")
         write_text(spark, f"{work}/progress/{b}", "done")
-    rows = base.withColumn("seq", F.lit(-1).cast("bigint"))
-    if n_batches:
-        added = spark.read.parquet(f"{work}/appended").select(*tables.EXPENSE_COLUMNS, "seq")
-        last = spark.read.parquet(f"{work}/tombstones").groupBy("id").agg(F.max("seq").alias("_del"))
-        rows = rows.unionByName(added).join(last, on="id", how="left").where(
-            F.col("_del").isNull() | (F.col("_del") < F.col("seq")))
-    final = rows.select(*tables.EXPENSE_COLUMNS)
+    return True
+
+
+def last_deletes(spark: SparkSession, work: str) -> DataFrame:
+    """The latest delete of each deleted id: id, deleted_at (event number)."""
+    if not path_exists(spark, f"{work}/tombstones"):
+        return spark.createDataFrame([], "id bigint, deleted_at bigint")
+    return spark.read.parquet(f"{work}/tombstones").groupBy("id").agg(F.max("seq").alias("deleted_at"))
+
+
+def appended_rows(spark: SparkSession, work: str) -> DataFrame:
+    """The rows that replayed entries appended, with their event number."""
+    if not path_exists(spark, f"{work}/appended"):
+        return spark.createDataFrame([], tables.EXPENSES_SCHEMA).withColumn("seq", F.lit(0).cast("bigint"))
+    return spark.read.parquet(f"{work}/appended").select(*tables.EXPENSE_COLUMNS, "seq")
+
+
+def ledger_replay(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                  batch_events: int = 1_000_000, snapshot_dir: str | None = None,
+                  stop_after: int | None = None) -> DataFrame | None:
+    """The ledger after replaying every event in order; restartable with the same ``work_dir``.
+
+    ``stop_after`` replays at most that many batches in this call and
+    returns None if batches remain; a later call with the same ``work_dir``
+    carries on.
+    """
+    work = work_dir or new_folder(spark, "replay")
+    if not apply_events(spark, tables_dir, work, batch_events, stop_after):
+        return None
+    stored = tables.expenses(spark, tables_dir).withColumn("seq", F.lit(-1).cast("bigint"))
+    rows = stored.unionByName(appended_rows(spark, work)).join(last_deletes(spark, work), on="id", how="left")
+    final = rows.where(F.col("deleted_at").isNull() | (F.col("deleted_at") < F.col("seq"))).select(*tables.EXPENSE_COLUMNS)
     out = snapshot_dir or new_folder(spark, "ledger")
     final.write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
+
+
+def ledger_roll_forward(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                        stored_totals: str | None = None, batch_events: int = 1_000_000) -> DataFrame:
+    """Monthly spend per category before and after all events, with what they added and removed.
+
+    Starts from ``stored_totals``, if given (the totals of the stored ledger, as
+    an earlier run left them), and else sums the ledger once. Of the ledger
+    itself only files that can hold deleted ids are read. The new totals are
+    stored under ``work_dir``; another run with it counts no event twice.
+    """
+    work = work_dir or new_folder(spark, "roll_forward")
+    done = read_text(spark, f"{work}/totals_at")
+    if done is None:
+        apply_events(spark, tables_dir, work, batch_events)
+        source = f"{tables_dir.rstrip('/')}/expenses.parquet"
+        deletes = cut_lineage(last_deletes(spark, work))
+        added = appended_rows(spark, work)
+        touched = ledger_files.read_files(spark, ledger_files.files_holding(ledger_files.list_files(spark, source), deletes))
+        removed = touched.withColumn("seq", F.lit(-1).cast("bigint")).unionByName(added).join(
+            broadcast_if_small(deletes), on="id").where(F.col("deleted_at") > F.col("seq"))
+        opening = spark.read.parquet(stored_totals) if stored_totals else totals.opening_totals(tables.expenses(spark, tables_dir))
+        done = new_folder(spark, "totals", base=work)
+        totals.roll_forward(opening, added, removed).write.mode("errorifexists").parquet(done)
+        write_text(spark, f"{work}/totals_at", done)
+    return spark.read.parquet(done)
