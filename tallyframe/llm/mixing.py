@@ -106,14 +106,16 @@ def mix_documents(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), max_rep
     """
     spark = docs.sparkSession
     sized = cut_lineage(docs.select("id", "source", F.monotonically_increasing_id().alias("row"),
+                                    F.xxhash64("text").alias("text_hash"),
                                     F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long").alias("size")))
     targets = cut_lineage(source_targets(sized, weights, max_repeats))
-    # Word offsets within a source: running sums within chunks, then over the chunks' totals.
+    # Word offsets within a source: running sums within chunks, then over the chunks' totals. Id and text give the
+    # order, so that a rerun takes the same words however the rows are divided.
     chunks = math.isqrt(sized.count()) + 1
     placed = (sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-              .select("id", "row", "size", "source_no", "source_size", "target",
-                      F.pmod(F.xxhash64("row"), F.lit(chunks)).alias("chunk")))
-    inner = Window.partitionBy("source_no", "chunk").orderBy("row")
+              .select("id", "row", "text_hash", "size", "source_no", "source_size", "target",
+                      F.pmod(F.xxhash64("id", "text_hash"), F.lit(chunks)).alias("chunk")))
+    inner = Window.partitionBy("source_no", "chunk").orderBy("id", "text_hash", "row")
     outer = Window.partitionBy("source_no").orderBy("chunk")
     starts = (placed.groupBy("source_no", "chunk").agg(F.sum("size").alias("words"))
               .withColumn("base", F.sum("words").over(outer) - F.col("words")).drop("words"))
