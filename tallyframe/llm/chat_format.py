@@ -57,11 +57,15 @@ def render_chats(turns: DataFrame, opening: str = "<|im_start|>", closing: str =
     ``turns`` has conv_id, turn, role and text; further columns are ignored.
     Each turn becomes the opening mark, its role, a line break, its text, the
     closing mark and a line break. A null role is written as ``user``, null
-    text as none. The marks are removed from roles and texts, so that no turn
-    can pretend to be several.
+    text as none. A space is put behind the first character of every mark in
+    a role or text, so that no turn can pretend to be several. Marks must not
+    hold spaces.
     """
+    if " " in opening + closing:
+        raise ValueError("marks must not hold spaces")
     kept = cut_lineage(maximal_conversations(turns))
-    clean = lambda c: F.replace(F.replace(c, F.lit(opening), F.lit("")), F.lit(closing), F.lit(""))
+    broken = lambda c, mark: F.regexp_replace(c, rf"\Q{mark[0]}\E(?=\Q{mark[1:]}\E)", "$0 ")
+    clean = lambda c: broken(broken(c, opening), closing)
     turn = F.concat(F.lit(opening), clean(F.coalesce("role", F.lit("user"))), F.lit("\n"),
                     clean(F.coalesce("text", F.lit(""))), F.lit(closing + "\n"))
     rows = turns.select("conv_id", "turn", "role", "text").alias("t").join(
