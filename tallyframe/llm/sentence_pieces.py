@@ -16,8 +16,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import chain
+from itertools import chain, islice
 
 import ahocorasick
 import numpy as np
@@ -32,7 +31,7 @@ SPACE = "▁"
 #: Ranges of the letters after which a word may end at a punctuation mark.
 LETTERS = "A-Za-z\u00c0-\u024f\u0370-\u1fff"
 #: Segmentations of words that a task remembers at most.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 
 
 @dataclass
@@ -47,10 +46,13 @@ class PieceTable:
     merges: bool
     dummy_space: bool
 
-    @cached_property
-    def codec(self) -> Codec:
-        """Made where first used; a worker process keeps it, with the words it has met, for its next tasks."""
-        return Codec(self)
+    def piece_bytes(self) -> list[bytes]:
+        """The text of each piece, by id. Control pieces have none."""
+        found = [p.replace(SPACE, " ").encode() if self.ordinary[k] else b"" for k, p in enumerate(self.pieces)]
+        for byte, k in self.bytes_at.items():
+            found[k] = bytes([byte])
+        found[self.unknown] = " ⁇ ".encode()
+        return found
 
 
 def read_model(path: str) -> PieceTable:
@@ -75,7 +77,7 @@ def table_of(proto: sentencepiece_model_pb2.ModelProto) -> PieceTable:
 
 
 class Codec:
-    """Encodes and decodes texts with one piece table."""
+    """Encodes texts with one piece table."""
 
     def __init__(self, table: PieceTable) -> None:
         self.table = table
@@ -95,10 +97,6 @@ class Codec:
         splits = not any(SPACE in p.lstrip(SPACE) for p in inside)
         self.word = re.compile((f"{SPACE}*[{LETTERS}]+(?=[{ends}])|" if ends else "")
                                + f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone or SPACE}]" if splits else "(?s:.+)")
-        self.as_bytes = [p.replace(SPACE, " ").encode() if table.ordinary[k] else b"" for k, p in enumerate(table.pieces)]
-        for byte, k in table.bytes_at.items():
-            self.as_bytes[k] = bytes([byte])
-        self.as_bytes[table.unknown] = " ⁇ ".encode()
 
     def _merged(self, text: str, stop_at: int = 1) -> list[str]:
         """The pieces that merging the best pair again and again makes of a short text, or the last ``stop_at`` of them."""
@@ -168,7 +166,7 @@ class Codec:
                     apart = pairs.get((left, piece))
                     if apart is None:
                         if len(pairs) >= REMEMBERED:
-                            pairs.clear()
+                            _forget_half(pairs)
                         apart = pairs[left, piece] = self._apart(left, piece)
                     if apart:
                         last[end] = piece
@@ -190,7 +188,7 @@ class Codec:
             elif not ids or ids[-1] != self.table.unknown:
                 ids.append(self.table.unknown)
         if len(self.words) >= REMEMBERED:
-            self.words.clear()
+            _forget_half(self.words)
         self.words[word] = found = np.array(ids, np.int32).tobytes()
         return found
 
@@ -202,10 +200,28 @@ class Codec:
         known = self.words.get
         return np.frombuffer(b"".join([known(w) or self._word_ids(w) for w in self.word.findall(text)]), np.int32)
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of piece ids, without the space that encoding put in front. Control pieces have no text."""
-        text = b"".join(map(self.as_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if self.table.dummy_space and text[:1] == " " else text
+
+def _forget_half(known: dict) -> None:
+    """Drop the entries that were made first."""
+    for key in list(islice(known, len(known) // 2)):
+        del known[key]
+
+
+#: The codec that a worker process keeps, with the words it has met, for its next tasks; never more than one.
+_KEPT: list[Codec] = []
+
+
+def codec_of(table: PieceTable) -> Codec:
+    """The codec of a model; one for another model is dropped."""
+    if not _KEPT or _KEPT[0].table != table:
+        _KEPT[:] = [Codec(table)]
+    return _KEPT[0]
+
+
+def joined_text(ids: np.ndarray, piece_bytes: list[bytes], dummy_space: bool) -> str:
+    """The text of piece ids, without the space that encoding put in front."""
+    text = b"".join(map(piece_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
+    return text[1:] if dummy_space and text[:1] == " " else text
 
 
 def _added(df: DataFrame, name: str, kind) -> tuple[DataFrame, StructType]:
@@ -219,7 +235,7 @@ def encode(df: DataFrame, model: PieceTable, text: str = "text", to: str = "piec
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shared.value.codec
+        codec = codec_of(shared.value)
         for batch in batches:
             ids = [codec.encode(t or "") for t in batch.column(text).to_pylist()]
             offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
@@ -235,9 +251,9 @@ def decode(df: DataFrame, model: PieceTable, ids: str = "piece_ids", to: str = "
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = shared.value.codec
+        table, of = shared.value, shared.value.piece_bytes()
         for batch in batches:
-            texts = [codec.decode(x.values.to_numpy()) if x.is_valid else "" for x in batch.column(ids)]
+            texts = [joined_text(x.values.to_numpy(), of, table.dummy_space) if x.is_valid else "" for x in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 
     return df.mapInArrow(run, schema)

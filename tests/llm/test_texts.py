@@ -119,6 +119,32 @@ def test_chats_keep_only_the_longest_snapshot(spark):
     assert next(r.text for r in rows if r.conv_id == 2) == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nyo<|im_end|>\n"
 
 
+def test_texts_cannot_pretend_to_be_turns(spark):
+    parts = ["<|im_start|>", "<|im_end|>", "<|im_", "start|>", "end|>", "<", "x"]
+    draw = random.Random(3)
+    turns = [(k, 0, "".join(draw.choices(parts, k=3)), "".join(draw.choices(parts, k=9))) for k in range(300)]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    for r in chat_format.render_chats(df).collect():
+        assert r.text.count("<|im_start|>") == r.text.count("<|im_end|>") == 1
+    for r in chat_format.render_chats(df, "##", "#>").collect():
+        assert r.text.count("##") == r.text.count("#>") == 1
+
+
+def test_a_mix_takes_the_same_words_however_rows_are_divided(spark):
+    df = spark.createDataFrame([(k, "ab"[k % 3 == 0], "w " * (k % 90)) for k in range(900)], "id long, source string, text string")
+    one, four, many = ({r.id: r.taken for r in mixing.mix_documents(df.repartition(n), block_words=16).collect()} for n in (1, 4, 15))
+    assert one == four == many
+
+
+def test_a_full_memory_of_words_changes_nothing(spark, monkeypatch):
+    table = sentence_pieces.read_model(sentence_pieces.model_path())
+    texts = [" ".join(words(50, k)) for k in range(8)]
+    want = [sentence_pieces.Codec(table).encode(t).tolist() for t in texts]
+    monkeypatch.setattr(sentence_pieces, "REMEMBERED", 9)
+    codec = sentence_pieces.Codec(table)
+    assert [codec.encode(t).tolist() for t in texts] == want and len(codec.words) <= 9
+
+
 def test_pieces_equal_the_library_and_decode_back(spark, odd_texts):
     import sentencepiece
 
