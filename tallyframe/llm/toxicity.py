@@ -144,7 +144,7 @@ def label_model(votes: np.ndarray, marks: np.ndarray, steps: int = 30) -> np.nda
     known = marks >= 0
     chance = np.where(known, np.clip(marks, 0.02, 0.98), np.clip(votes.sum(axis=1) / 2, 0.02, 0.98))
     prior = np.clip(marks[known].mean() if known.any() else 0.05, 1e-4, 1 - 1e-4)
-    together = (votes.T @ votes).astype(np.float64)
+    together = sum(v.T @ v for v in _parts(votes))
     for _ in range(steps):
         clean = 1 - chance
         seen_toxic = _blocks(votes, lambda v, c: c @ v, chance)
@@ -173,7 +173,7 @@ def fit_linear(votes: np.ndarray, chance: np.ndarray, penalty: float = 0.05, ste
     w = np.zeros(x.shape[1])
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(np.concatenate([v @ w for v in _parts(x)]), -30, 30)))
-        curve = np.sqrt(p * (1 - p) + 1e-6).astype(x.dtype)[:, None]
+        curve = np.sqrt(p * (1 - p) + 1e-6).astype(np.float32)[:, None]
         bend = sum((v.T @ v).astype(np.float64) for v in (x[k: k + 2_000] * curve[k: k + 2_000] for k in range(0, len(x), 2_000)))
         step = np.linalg.solve(bend + keep, _blocks(x, lambda v, c: c @ v, p - chance) + keep @ w)
         w -= step * min(1, 5 / max(np.abs(step).max(), 1e-9))
@@ -207,7 +207,7 @@ def train(docs: DataFrame, labels: DataFrame, marked_rows: int = 20_000, other_r
 
     rows = sample.select("id", "toxic", "text").mapInArrow(vote, "id long, toxic int, voters array<int>").collect()
     rows.sort(key=lambda r: (r.id, r.toxic, r.voters))
-    votes = np.zeros((len(rows), len(lexicon) + N_PATTERNS), np.float32)
+    votes = np.zeros((len(rows), len(lexicon) + N_PATTERNS), np.uint8)  # a byte each; sums are made part by part
     for k, row in enumerate(rows):
         votes[k, row.voters] = 1
     marks_here = np.array([r.toxic for r in rows], np.float64)
