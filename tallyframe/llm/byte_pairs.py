@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from tallyframe.llm.text_arrays import short_batches
+
 #: How texts are cut before merging: contractions, letters, numbers and marks with a space before them, white space.
 WORD = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+")
 
@@ -135,7 +137,7 @@ def encode(df: DataFrame, tokenizer: str, text: str = "text", to: str = "token_i
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_tokens(shared.value)
-        for batch in batches:
+        for batch in short_batches(batches):
             ids = [words.encode(t.as_py() or "") for t in batch.column(text)]
             new = [_lists(ids)]
             if places:
@@ -158,7 +160,7 @@ def decode(df: DataFrame, tokenizer: str, ids: str = "token_ids", to: str = "dec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = _token_bytes(shared.value)
-        for batch in batches:
+        for batch in short_batches(batches):
             rows = batch.column(ids)
             tokens = of.take(rows.flatten())
             if tokens.null_count > rows.flatten().null_count:

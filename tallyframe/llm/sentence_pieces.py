@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from sentencepiece import sentencepiece_model_pb2
 
+from tallyframe.llm.text_arrays import short_batches
+
 SPACE = "▁"
 #: Ranges of the letters after which a word may end at a punctuation mark.
 LETTERS = "A-Za-z\u00c0-\u024f\u0370-\u1fff"
@@ -236,7 +238,7 @@ def encode(df: DataFrame, model: PieceTable, text: str = "text", to: str = "piec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = codec_of(shared.value)
-        for batch in batches:
+        for batch in short_batches(batches):
             ids = [codec.encode(t or "") for t in batch.column(text).to_pylist()]
             offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
             column = pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))
@@ -252,7 +254,7 @@ def decode(df: DataFrame, model: PieceTable, ids: str = "piece_ids", to: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, of = shared.value, shared.value.piece_bytes()
-        for batch in batches:
+        for batch in short_batches(batches):
             texts = [joined_text(x.values.to_numpy(), of, table.dummy_space) if x.is_valid else "" for x in batch.column(ids)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
 

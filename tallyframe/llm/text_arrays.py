@@ -57,6 +57,11 @@ def byte_runs(column: pa.Array, run_bytes: int = RUN_BYTES) -> Iterator[tuple[in
         row = stop
 
 
+def short_batches(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, for work that needs much more memory than the rows themselves."""
+    return (batch.slice(k, rows) for batch in batches for k in range(0, batch.num_rows, rows))
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE,
                 starts_with: tuple[int, ...] = ()) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of a run, and for each row the index of its first word (one more entry at the end).
