@@ -4,6 +4,7 @@
   without funnelling them through one task: rows are range-partitioned on the
   order, each partition numbers its own rows, and a per-partition offset
   (one small row per partition) is added.
+* :func:`running_total` adds up a column in a given order in the same way.
 * :func:`exact_medians` finds exact medians of several columns by counting
   values in a fixed number of parts of the range that holds the middle, and
   then of the part where it lies, until one value is left.
@@ -51,6 +52,18 @@ def consecutive_index(df: DataFrame, order_cols: list[str], name: str = "index",
     return numbered.drop("_pid", "_pos", "_off", "_n")
 
 
+def running_total(df: DataFrame, order_cols: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over all rows up to and including this one by ``order_cols`` (unique per row)."""
+    # Written once: the rows and the partition sums must come from one and the same shuffle.
+    tagged = cut_lineage(df.repartitionByRange(*order_cols).withColumn("_pid", F.spark_partition_id()))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_pid").agg(F.sum(value).alias("_sum")).select(
+        "_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    inside = Window.partitionBy("_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (tagged.withColumn(name, F.sum(value).over(inside)).join(F.broadcast(offsets), "_pid")
+            .withColumn(name, F.col(name) + F.col("_off")).drop("_pid", "_off"))
+
+
 def _stacked(df: DataFrame, cols: list[str]) -> DataFrame:
     """(c, v) pairs, one per cell of ``cols``, NaN as null, values as doubles."""
     pairs = F.array(*[F.struct(F.lit(c).alias("c"), nan_to_null(F.col(c).cast("double")).alias("v")) for c in cols])

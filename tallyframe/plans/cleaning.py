@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import prepare, profile
+from tallyframe.plans.audit import Audit
 from tallyframe.session import cut_lineage, new_folder
 from tallyframe.sources import csv_files
 from tallyframe.sources.tables import read_table
 
-AUDIT_SCHEMA = "step string, column string, metric string, num_value double, text_value string"
-
 MISSING = ("auto", "mean", "drop")
 ENCODE = ("label", "onehot")
 SCALE = ("minmax", "standard")
@@ -41,46 +40,26 @@ class CleanRun:
     export_path: str | None
 
 
-class _Audit:
-    def __init__(self):
-        self.rows: list[tuple] = []
+@dataclasses.dataclass
+class _Step:
+    """A table on its way through the run, its row count and the figures so far."""
 
-    def add(self, step, metric, num=None, text=None, column=None):
-        self.rows.append((step, column, metric, None if num is None else float(num), text))
+    table: DataFrame
+    rows: int
+    audit: Audit
 
 
-def clean_table(
-    df: DataFrame,
-    order_cols: list[str],
-    missing: str = "auto",
-    encode: str = "label",
-    scale_method: str = "minmax",
-    export_parent: str | None = None,
-    source_stem: str = "data",
-    run_ts: _dt.datetime | None = None,
-) -> CleanRun:
-    """Run every cleaning step over ``df``; ``order_cols`` order rows and are kept but not cleaned."""
-    if missing not in MISSING:
-        raise ValueError(f"missing must be one of {MISSING}, not {missing!r}")
-    if encode not in ENCODE:
-        raise ValueError(f"encode must be one of {ENCODE}, not {encode!r}")
-    if scale_method not in SCALE:
-        raise ValueError(f"scale must be one of {SCALE}, not {scale_method!r}")
-    spark = df.sparkSession
-    run_ts = run_ts or _dt.datetime.now()
-    audit = _Audit()
-    audit.add("options", "missing", text=missing)
-    audit.add("options", "encode", text=encode)
-    audit.add("options", "scale", text=scale_method)
-    audit.add("options", "source", text=source_stem)
-    audit.add("options", "run_time", text=run_ts.strftime("%Y-%m-%d %H:%M:%S"))
+def _check_options(missing: str, encode: str, scale_method: str) -> None:
+    for name, value, known in (("missing", missing, MISSING), ("encode", encode, ENCODE), ("scale", scale_method, SCALE)):
+        if value not in known:
+            raise ValueError(f"{name} must be one of {known}, not {value!r}")
+
 
+def _inspect(df: DataFrame, order_cols: list[str]) -> tuple[_Step, dict]:
+    """Load and inspect: shape, gaps and repeats from one grouped aggregate."""
+    audit = Audit()
     data_cols = profile.data_columns(df, order_cols)
-    numeric = profile.columns_with_role(df, "numeric", order_cols)
-    text = profile.columns_with_role(df, "categorical", order_cols)
     base = prepare.nan_as_null(df, data_cols)
-
-    # Load and inspect: one aggregate for shape and gaps, one grouped aggregate for repeats.
     counts = profile.quality_counts(base, data_cols)
     rows = counts["rows"]
     audit.add("load", "rows", rows)
@@ -89,12 +68,18 @@ def clean_table(
         audit.add("inspect", "missing", counts[c], column=c)
     audit.add("inspect", "cells", rows * len(data_cols))
     audit.add("inspect", "duplicates", counts["duplicates"])
-    audit.add("inspect", "numeric_columns", text=",".join(numeric))
-    audit.add("inspect", "categorical_columns", text=",".join(text))
-    before = sum(counts[c] for c in data_cols)
-    audit.add("missing", "missing_before", before)
-
-    # Gaps.
+    audit.add("inspect", "numeric_columns", text=",".join(profile.columns_with_role(df, "numeric", order_cols)))
+    audit.add("inspect", "categorical_columns", text=",".join(profile.columns_with_role(df, "categorical", order_cols)))
+    audit.add("missing", "missing_before", sum(counts[c] for c in data_cols))
+    return _Step(base, rows, audit), counts
+
+
+def _settle_rows(loaded: _Step, counts: dict, order_cols: list[str], missing: str) -> _Step:
+    """Fill or drop gaps, then remove repeats; the result is written once and every later step reads it."""
+    base, rows, audit = loaded.table, loaded.rows, Audit(loaded.audit.rows)
+    data_cols = profile.data_columns(base, order_cols)
+    numeric = profile.columns_with_role(base, "numeric", order_cols)
+    text = profile.columns_with_role(base, "categorical", order_cols)
     if missing == "drop":
         filled = prepare.drop_missing(base, data_cols)
         after = 0
@@ -111,18 +96,23 @@ def clean_table(
         after = sum(rows for c, v in fills.items() if v is None)
     audit.add("missing", "missing_after", after)
 
-    # Repeats: materialised once, every later step reads it.
     # The row count comes from a metric observed while the table is written, not another job.
     kept = Observation("deduplicated")
     deduped = cut_lineage(prepare.distinct_first(filled, data_cols, order_cols).observe(
         kept, F.count(F.lit(1)).alias("rows")))
     rows_after = int(kept.get["rows"])
     rows_before = rows if missing != "drop" else filled.count()
+    audit.add("missing", "rows_dropped", rows - rows_before)
     audit.add("duplicates", "rows_before", rows_before)
     audit.add("duplicates", "rows_after", rows_after)
     audit.add("duplicates", "removed", rows_before - rows_after)
+    return _Step(deduped, rows_after, audit)
+
 
-    # Text columns.
+def _encode_text(settled: _Step, order_cols: list[str], encode: str) -> tuple[_Step, dict]:
+    """Text columns as codes or one-hot columns, and the statistics that either way of scaling needs."""
+    deduped, audit = settled.table, Audit(settled.audit.rows)
+    text = profile.columns_with_role(deduped, "categorical", order_cols)
     if not text:
         encoded = deduped
     elif encode == "label":
@@ -134,31 +124,94 @@ def clean_table(
         encoded, new_cols = prepare.one_hot_encode(deduped, text)
         for name in new_cols:
             audit.add("encode", "new_column", text=name)
-
     # Numbers, label codes included; booleans are not numbers here.
-    to_scale = profile.columns_with_role(encoded, "numeric", order_cols)
-    stats = prepare.scale_statistics(encoded, to_scale)
-    for c in to_scale:
-        s = stats[c]
-        if scale_method == "minmax":
-            audit.add("scale", "min", s["min"], column=c)
-            audit.add("scale", "max", s["max"], column=c)
-        else:
-            audit.add("scale", "mean", s["mean"], column=c)
-            audit.add("scale", "std", s["std"], column=c)
-    scaled = prepare.scale(encoded, to_scale, scale_method, stats)
+    stats = prepare.scale_statistics(encoded, profile.columns_with_role(encoded, "numeric", order_cols))
+    return _Step(encoded, settled.rows, audit), stats
+
+
+def _finish(encoded: _Step, stats: dict, order_cols: list[str], missing: str, encode: str, scale_method: str,
+            export_parent: str | None, source_stem: str, run_ts: _dt.datetime) -> CleanRun:
+    """Scale, export, and store the audit beside the export."""
+    spark = encoded.table.sparkSession
+    audit = Audit()
+    audit.add("options", "missing", text=missing)
+    audit.add("options", "encode", text=encode)
+    audit.add("options", "scale", text=scale_method)
+    audit.add("options", "source", text=source_stem)
+    audit.add("options", "run_time", text=run_ts.strftime("%Y-%m-%d %H:%M:%S"))
+    audit.rows += encoded.audit.rows
+    for c, s in stats.items():
+        for metric in ("min", "max") if scale_method == "minmax" else ("mean", "std"):
+            audit.add("scale", metric, s[metric], column=c)
+    scaled = prepare.scale(encoded.table, list(stats), scale_method, stats)
 
     path = None
     if export_parent is not None:
         path = csv_files.export_clean(scaled, order_cols, export_parent, source_stem, run_ts)
         audit.add("export", "path", text=path)
-    audit.add("export", "rows", rows_after)
+    audit.add("export", "rows", encoded.rows)
     audit.add("export", "columns", len(scaled.columns) - len(order_cols))
-
-    audit_df = spark.createDataFrame(audit.rows, AUDIT_SCHEMA)
     if path is not None:
-        audit_df.coalesce(1).write.mode("errorifexists").parquet(f"{path}_audit")
-    return CleanRun(table=scaled, audit=audit_df, export_path=path)
+        audit.store(spark, f"{path}_audit")
+    return CleanRun(table=scaled, audit=audit.table(spark), export_path=path)
+
+
+def clean_table(
+    df: DataFrame,
+    order_cols: list[str],
+    missing: str = "auto",
+    encode: str = "label",
+    scale_method: str = "minmax",
+    export_parent: str | None = None,
+    source_stem: str = "data",
+    run_ts: _dt.datetime | None = None,
+) -> CleanRun:
+    """Run every cleaning step over ``df``; ``order_cols`` order rows and are kept but not cleaned."""
+    _check_options(missing, encode, scale_method)
+    loaded, counts = _inspect(df, order_cols)
+    encoded, stats = _encode_text(_settle_rows(loaded, counts, order_cols, missing), order_cols, encode)
+    return _finish(encoded, stats, order_cols, missing, encode, scale_method, export_parent, source_stem,
+                   run_ts or _dt.datetime.now())
+
+
+def clean_every_way(df: DataFrame, order_cols: list[str], export_parent: str, source_stem: str = "data",
+                    run_ts: _dt.datetime | None = None) -> list[CleanRun]:
+    """One run for every set of options, each with an export and an audit in a folder of its own.
+
+    Steps that runs have in common are done once: the table is inspected once,
+    repeats are removed once per way of handling gaps, and text is encoded and
+    measured once for both ways of scaling.
+    """
+    run_ts = run_ts or _dt.datetime.now()
+    runs = []
+    loaded, counts = _inspect(df, order_cols)
+    for missing in MISSING:
+        settled = _settle_rows(loaded, counts, order_cols, missing)
+        for encode in ENCODE:
+            encoded, stats = _encode_text(settled, order_cols, encode)
+            for scale_method in SCALE:
+                runs.append(_finish(encoded, stats, order_cols, missing, encode, scale_method,
+                                    f"{export_parent}/{missing}_{encode}_{scale_method}", source_stem, run_ts))
+    return runs
+
+
+def compare_audits(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """One row per stored audit: its options, what the run removed and filled, and what it exported."""
+    def figure(step: str, metric: str, value: str = "num_value"):
+        return F.max(F.when((F.col("step") == step) & (F.col("metric") == metric), F.col(value)))
+
+    options = {"missing_strategy": "missing", "encode_method": "encode", "scale_method": "scale"}
+    figures = {"rows_loaded": ("load", "rows"), "missing_before": ("missing", "missing_before"),
+               "duplicates_before": ("inspect", "duplicates"), "rows_dropped": ("missing", "rows_dropped"),
+               "missing_after": ("missing", "missing_after"), "duplicates_removed": ("duplicates", "removed"),
+               "rows_exported": ("export", "rows"), "columns_exported": ("export", "columns")}
+    # Every audit is a single file.
+    stored = spark.read.parquet(*folders).withColumn("audit", F.col("_metadata.file_path"))
+    return (stored.where("column is null").groupBy("audit")
+            .agg(*[figure("options", metric, "text_value").alias(name) for name, metric in options.items()],
+                 *[figure(*where).cast("bigint").alias(name) for name, where in figures.items()],
+                 figure("export", "path", "text_value").alias("output_path"))
+            .drop("audit"))
 
 
 # Jobs over the stored staff table.
@@ -203,6 +256,13 @@ def clean_run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _clean_staff(spark, tables_dir, "auto", "label", "minmax").audit
 
 
+def cleaning_audit_log(spark: SparkSession, tables_dir: str, export_parent: str | None = None) -> DataFrame:
+    """The stored audits of cleaning the staff table with every set of options, side by side."""
+    df = read_table(spark, tables_dir, "staff_records")
+    runs = clean_every_way(df, STAFF_ORDER, export_parent or new_folder(spark, "exports"), "staff_records")
+    return compare_audits(spark, [f"{run.export_path}_audit" for run in runs])
+
+
 def export_clean(spark: SparkSession, tables_dir: str, stem: str = "staff_records",
                  run_ts: _dt.datetime | None = None) -> DataFrame:
     """Export the staff table as a headed CSV folder in row order, and read it back with its types."""
