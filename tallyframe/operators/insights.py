@@ -107,3 +107,31 @@ def recurring_expenses(expenses: DataFrame, min_share_of_months: float = 0.75) -
         (F.sum("_s").cast("double") / F.sum("_k")).alias("avg_amount"),
     )
     return pairs.where(F.col("months_present") >= F.lit(min_share_of_months * months))
+
+
+def recurring_amount_changes(expenses: DataFrame, min_share_of_months: float = 0.75) -> DataFrame:
+    """Recurring expenses whose amount differs from that of the latest earlier month with one, such as price rises.
+
+    An expense is a (category, description) pair. Rows need a date and an
+    amount above zero; repeated rows change nothing. An expense has an amount
+    in a month if all its rows there agree on it, and it is recurring if it has
+    one in at least ``min_share_of_months`` of the ledger's months.
+    """
+    from tallyframe.functions import month_start
+    from tallyframe.session import cut_lineage
+
+    rows = expenses.where("date is not null and category is not null and description is not null and amount > 0")
+    # One row per expense and month, written once: the number of months and the changes both come from it.
+    monthly = cut_lineage(rows.groupBy("category", "description", month_start("date").alias("month"))
+                          .agg(F.min("amount").alias("amount"), F.max("amount").alias("most")))
+    needed = min_share_of_months * monthly.select("month").distinct().count()
+    # These windows hold one row per calendar month.
+    expense = Window.partitionBy("category", "description")
+    earlier = expense.orderBy("month")
+    return (monthly.where("amount = most")
+            .withColumn("months", F.count(F.lit(1)).over(expense))
+            .withColumn("previous_month", F.lag("month").over(earlier))
+            .withColumn("previous_amount", F.lag("amount").over(earlier))
+            .where((F.col("months") >= F.lit(needed)) & (F.col("amount") != F.col("previous_amount")))
+            .select("category", "description", "month", "previous_month", "previous_amount", "amount",
+                    (F.col("amount") - F.col("previous_amount")).cast(MONEY).alias("change")))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import month_start
-from tallyframe.operators import ledger
+from tallyframe.operators import ledger, merging
 from tallyframe.session import cut_lineage, new_folder
 from tallyframe.sources import csv_files, ledger_files, tables
 from tallyframe.sources.tables import read_table
@@ -94,6 +94,13 @@ def repair_ledger(spark: SparkSession, tables_dir: str, snapshot_dir: str | None
     return write_snapshot(repaired, snapshot_dir or new_folder(spark, "ledger"))
 
 
+def merge_ledgers(spark: SparkSession, tables_dir: str, snapshot_dir: str | None = None) -> DataFrame:
+    """The stored ledger with the standing charges that it lacks, as a new snapshot."""
+    expenses = tables.expenses(spark, tables_dir)
+    added = merging.new_expenses(expenses, read_table(spark, tables_dir, "standing_expenses"))
+    return write_snapshot(expenses.unionByName(added), snapshot_dir or new_folder(spark, "ledger"))
+
+
 def ledger_round_trip(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The ledger written as a headed CSV snapshot and read back with the ledger schema."""
     folder = folder or new_folder(spark, "ledger_csv")

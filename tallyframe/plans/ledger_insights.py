@@ -56,3 +56,8 @@ def category_from_description(spark: SparkSession, tables_dir: str) -> DataFrame
 def recurring_expenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Category and description pairs that recur in most months of the ledger."""
     return insights.recurring_expenses(tables.expenses(spark, tables_dir))
+
+
+def recurring_amount_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Standing charges whose amount changed from one month to the next."""
+    return insights.recurring_amount_changes(tables.read_table(spark, tables_dir, "standing_expenses"))

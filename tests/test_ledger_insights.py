@@ -13,7 +13,7 @@ from tallyframe.sources import tables
 from tests.oracle import assert_same_rows, rows_of_sql
 
 EXACT = ["description_counts", "amount_outliers", "possible_double_entries", "ledger_missing_profile", "dedupe_ledger",
-         "recurring_expenses"]
+         "recurring_expenses", "recurring_amount_changes"]
 
 
 @pytest.mark.parametrize("name", EXACT)
