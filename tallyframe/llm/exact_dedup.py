@@ -32,16 +32,16 @@ def _keyed(texts: pa.Array) -> Iterator[tuple[str, bytes, bytes]]:
         yield text, body, hashlib.sha256(body).digest()
 
 
-def _key(digest: bytes) -> int:
-    return int.from_bytes(digest[:8], "big", signed=True)
+def _key(digest: bytes, bits: int) -> int:
+    return int.from_bytes(digest[:8], "big", signed=True) >> 64 - bits << 64 - bits
 
 
-def text_keys(texts: DataFrame) -> DataFrame:
+def text_keys(texts: DataFrame, key_bits: int) -> DataFrame:
     """One row per text: id, row (unique), n_points, n_bytes without white space, key and digest."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(t), len(b), _key(d), d) for t, b, d in _keyed(batch.column("text"))]
+            rows = [(len(t), len(b), _key(d, key_bits), d) for t, b, d in _keyed(batch.column("text"))]
             points, size, key, digest = zip(*rows) if rows else [()] * 4
             yield pa.RecordBatch.from_pydict(
                 {"id": batch.column("id"), "row": batch.column("row"), "n_points": pa.array(points, pa.int64()),
@@ -73,7 +73,7 @@ def build_directory(slot_bytes: np.ndarray, capacity: int) -> np.ndarray:
     return np.searchsorted(starts, np.arange(slots), "right") - 1
 
 
-def build_index(texts: DataFrame, keys: DataFrame, bucket_bytes: int) -> DataFrame:
+def build_index(texts: DataFrame, keys: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
     """The index as a written table: bucket, key, place in the key's chain and digest of every distinct text."""
     slot = F.shiftrightunsigned("key", 64 - MAX_DEPTH)
     slot_bytes = np.zeros(1 << MAX_DEPTH, np.int64)
@@ -89,7 +89,7 @@ def build_index(texts: DataFrame, keys: DataFrame, bucket_bytes: int) -> DataFra
             for _, body, digest in _keyed(batch.column("text")):
                 if digest not in seen:
                     seen.add(digest)
-                    key = _key(digest)
+                    key = _key(digest, key_bits)
                     rows.append((int(buckets.value[(key & (1 << 64) - 1) >> 64 - MAX_DEPTH]), key, digest, body))
             if rows:
                 bucket, key, digest, body = zip(*rows)
@@ -120,7 +120,7 @@ def build_index(texts: DataFrame, keys: DataFrame, bucket_bytes: int) -> DataFra
     return cut_lineage(owned.mapInArrow(chain, "bucket int, key long, place int, digest binary"))
 
 
-def exact_classes(texts: DataFrame, bucket_bytes: int = 8 << 20) -> DataFrame:
+def exact_classes(texts: DataFrame, bucket_bytes: int = 8 << 20, key_bits: int = 64) -> DataFrame:
     """Group texts that are equal after deleting spaces, tabs and line breaks.
 
     ``texts`` has ``id`` (long) and ``text``; further columns are ignored, null
@@ -129,15 +129,21 @@ def exact_classes(texts: DataFrame, bucket_bytes: int = 8 << 20) -> DataFrame:
     one with the smallest id (null last), then one of the repeated rows.
 
     Returns one row per input row: id, keep_id, group_size, kept, text_sha256.
-    ``bucket_bytes`` is the size at which a bucket of the index splits.
+    ``bucket_bytes`` is the size at which a bucket of the index splits, and
+    ``key_bits`` the length of the hash values that it is built on; different
+    texts that share a value are told apart by their bytes.
     """
-    keys = cut_lineage(text_keys(texts))
-    index = build_index(texts, keys, bucket_bytes)
-    groups = (keys.groupBy("key", "digest")
-              .agg(F.count("*").alias("group_size"),
-                   F.max(F.struct("n_points", (-F.col("id")).alias("order"), (-F.col("row")).alias("row"))).alias("best"))
-              .join(index, ["key", "digest"])
-              .select("key", "place", "digest", "group_size", (-F.col("best.order")).alias("keep_id"),
+    keys = cut_lineage(text_keys(texts, key_bits))
+    index = build_index(texts, keys, bucket_bytes, key_bits)
+    # Copies are counted before they meet; then the place in the chain, given by comparing bytes, says which belong together.
+    found = cut_lineage(
+        keys.groupBy("key", "digest")
+        .agg(F.count("*").alias("n"),
+             F.max(F.struct("n_points", (-F.col("id")).alias("order"), (-F.col("row")).alias("row"))).alias("best"))
+        .join(index, ["key", "digest"]))
+    groups = found.groupBy("key", "place").agg(F.sum("n").alias("group_size"), F.max("best").alias("best"))
+    groups = (found.select("key", "digest", "place").join(groups, ["key", "place"])
+              .select("key", "digest", "group_size", (-F.col("best.order")).alias("keep_id"),
                       (-F.col("best.row")).alias("keep_row")))
     return (keys.join(groups, ["key", "digest"])
             .select("id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
