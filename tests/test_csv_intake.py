@@ -116,3 +116,28 @@ def test_clean_staff_csv_is_the_cleaning_run_over_parsed_rows(spark, odd_dir, sc
     want = clean_table(rows, ["file_no", "line_no"]).table
     assert got.columns == ["file_no", "line_no"] + COLS
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_report_of_a_run_adds_up(spark, request, which):
+    d = request.getfixturevalue(which)
+    lines = pq.read_table(f"{d}/staff_csv.parquet").to_pylist()
+    accepted, reasons = expected(d)
+    rows = csv_intake.clean_staff_csv_audit(spark, d).collect()
+    got = {(r["step"], r["column"], r["metric"]): r["text"] if r["number"] is None else r["number"] for r in rows}
+    assert len(got) == len(rows) and len({r["output_path"] for r in rows}) == 1
+    data = {(r["file_no"], r["line_no"]): r["line"] for r in lines if r["line_no"] != 0 and r["line"].strip() != ""}
+    counts = collections.Counter(reasons[k] for k in data if k in reasons)
+    assert [got[("quarantine", None, m)] for m in ("bad_header", "too_many_fields", "not_a_number")] == [
+        counts[m] for m in ("bad_header", "too_many_fields", "bad_number")]
+    assert got[("load", None, "rows")] == len(accepted) == len(data) - sum(counts.values())
+    assert got[("dedupe", None, "removed")] + got[("export", None, "rows")] == len(accepted)
+    for k, c in enumerate(COLS):
+        present = [v[k] for v in accepted.values() if _norm(v[k]) is not None]
+        assert got[("inspect", c, "missing")] == len(accepted) - len(present)
+        assert got[("inspect", c, "missing_pct")] == pytest.approx(100 * (1 - len(present) / len(accepted)), abs=0.0051)
+        if c in NUMERIC:
+            assert got[("scale", c, "max")] == pytest.approx(max(present), abs=0.0051)
+        elif len(present) < len(accepted):
+            assert got[("fill", c, "value")] in present
+    assert (got[("options", None, "missing")], got[("fill", None, "missing_after")]) == ("auto", 0)
