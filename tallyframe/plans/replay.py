@@ -9,14 +9,14 @@ event order. Everything else stays distributed:
    and numbered once with a distributed consecutive numbering, and written.
 2. Events are replayed in batches of ``batch_events``. Only the largest id
    depends on order, and between two deletes it only counts up, so the
-   accepted entries between them form a run: one row with their number. A
-   batch needs just its runs, one more than it has deletes, and the top
-   D + 1 distinct ids present when it starts (D = its delete count: D
-   deletes can remove at most D of those ids, so the next largest is always
-   known). Those ids come from a top-n over the rows, checked against the
-   tombstones for just those candidates. One task replays the runs over
-   them and returns the first id of each; an entry's id is that plus its
-   place in the run, by a join.
+   accepted entries between them form a run: one row with their number. An
+   id that no later request names stays for good, so the largest such id is a
+   floor: of the other ids only those above it can ever be the largest, and
+   all of these are named by a later request. One task replays a batch's runs
+   over the floor and the ids above it that the batch deletes, and returns the
+   first id of each run; an entry's id is that plus its place in the run, by a
+   join. The ledger is searched for these ids once, before the first batch;
+   each batch stores what the next one needs to know.
 3. Each batch writes its appended rows and its tombstones (id, event
    number), then a progress marker. A restarted run skips batches with a
    marker, so no event is applied twice.
@@ -79,16 +79,20 @@ def _first_ids(top_ids: list[int], complete: bool):
     """Per-task replay of one batch's runs; yields the first id that each run's entries get.
 
     Ids are held as blocks of neighbours, largest last, each with the run that
-    wrote it. An id is gone if a delete of a later run names it.
+    wrote it. An id is gone if a delete of a later run names it. Rows of run -1
+    name further ids that are present at the start, as ``delete_id``.
+    ``complete`` says that no other id is present then.
     """
 
     def replay(frames):
         parts = list(frames)
         if not parts:
             return
-        blocks = [[i, i, -1] for i in sorted(top_ids)]
-        deleted: dict[int, int] = {}
         batch = pd.concat(parts).sort_values("run")
+        present = batch["run"] < 0
+        blocks = [[i, i, -1] for i in sorted({*top_ids, *batch.loc[present, "delete_id"].tolist()})]
+        batch = batch[~present]
+        deleted: dict[int, int] = {}
         first_ids = []
         for run, deletes, delete_id, entries in zip(*(batch[c].tolist() for c in ("run", "deletes", "delete_id", "entries"))):
             if deletes:
@@ -98,7 +102,7 @@ def _first_ids(top_ids: list[int], complete: bool):
                     if blocks[-1][1] < blocks[-1][0]:
                         blocks.pop()
                 if not blocks and not complete:
-                    raise RuntimeError("replay window exhausted; fetch more present ids")
+                    raise RuntimeError("an id that no request names was deleted")
             first = blocks[-1][1] + 1 if blocks else 1
             first_ids.append(first)
             if entries:
@@ -108,44 +112,52 @@ def _first_ids(top_ids: list[int], complete: bool):
     return replay
 
 
-def _rows_before(spark: SparkSession, work: str, before_batch: int, base: DataFrame) -> DataFrame:
-    """(id, seq) of every row written before ``before_batch``, stored rows at seq -1."""
-    rows = base.select("id", F.lit(-1).cast("bigint").alias("seq"))
-    if before_batch > 0:
-        added = spark.read.parquet(f"{work}/appended").where(F.col("batch") < before_batch).select("id", "seq")
-        rows = rows.unionByName(added)
-    return rows
-
-
-def _top_present_ids(spark: SparkSession, work: str, before_batch: int, base: DataFrame,
-                     k: int) -> tuple[list[int], bool]:
-    """The k largest ids present when batch ``before_batch`` starts, and whether that is every id.
-
-    The largest rows are taken with a distributed top-n (no shuffle); only
-    those candidates are checked against the tombstones. If too few survive,
-    the fetch doubles. The smallest candidate id may have rows below the cut,
-    so it only counts once every row has been fetched.
-    """
-    rows = _rows_before(spark, work, before_batch, base)
-    want = max(k, 1)
-    while True:
-        cand = rows.orderBy(F.desc("id")).limit(want).collect()
-        everything = len(cand) < want
-        ids = sorted({r["id"] for r in cand}, reverse=True)
-        deleted: dict[int, int] = {}
-        if before_batch > 0 and ids:
-            asked = spark.createDataFrame([(i,) for i in ids], "id bigint")
-            gone = spark.read.parquet(f"{work}/tombstones").where(F.col("batch") < before_batch)
-            deleted = {r["id"]: r["s"] for r in gone.join(F.broadcast(asked), on="id", how="left_semi")
-                       .groupBy("id").agg(F.max("seq").alias("s")).collect()}
-        alive = sorted({r["id"] for r in cand if r["id"] not in deleted or deleted[r["id"]] < r["seq"]},
-                       reverse=True)
-        if everything:
-            return alive[:k], len(alive) <= k
-        settled = [i for i in alive if i != ids[-1]]
-        if len(settled) >= k:
-            return settled[:k], False
-        want *= 2
+def _largest_stored_ids(base: DataFrame, named: DataFrame) -> DataFrame:
+    """(id, named_later): the largest stored id that no request of ``named`` names, and every stored id above it."""
+    asked = broadcast_if_small(named.select("id"))
+    floor = base.select("id").join(asked, "id", "left_anti").agg(F.max("id")).first()[0]
+    above = base.select("id") if floor is None else base.select("id").where(F.col("id") > floor)
+    above = above.distinct().join(asked, "id", "left_semi").withColumn("named_later", F.lit(True))
+    return above.unionByName(_floor_row(base.sparkSession, floor))
+
+
+def _floor_row(spark: SparkSession, floor: int | None) -> DataFrame:
+    return spark.createDataFrame([] if floor is None else [(floor, False)], "id bigint, named_later boolean")
+
+
+def _replay_batch(spark: SparkSession, work: str, b: int, batch: DataFrame, named: DataFrame, next_event: int | None) -> None:
+    """Write the rows and tombstones of batch ``b`` and, if another batch follows at ``next_event``, the largest ids it starts from."""
+    known = spark.read.parquet(f"{work}/largest/{b}")
+    floor = known.where("NOT named_later").agg(F.max("id")).first()[0]
+    higher = F.lit(True) if floor is None else F.col("id") > floor
+    above = known.where(F.col("named_later") & higher).select("id")
+    deletes = batch.where("delete_id IS NOT NULL").select(F.col("delete_id").alias("id"), "seq")
+    taken = deletes.groupBy("id").agg(F.max("seq").alias("deleted_at"))
+    fates = above.join(taken, "id", "left")
+    # Of the ids that this batch leaves alone, only the largest can be the largest of all.
+    present = fates.where("deleted_at IS NOT NULL").select("id").unionByName(
+        fates.where("deleted_at IS NULL").agg(F.max("id").alias("id")).where("id IS NOT NULL"))
+    # One row per run: the delete that starts it, if any, and the entries accepted until the next one.
+    runs = batch.where(F.col("accepted") | F.col("delete_id").isNotNull()).groupBy("run").agg(
+        F.count("delete_id").alias("deletes"), F.coalesce(F.max("delete_id"), F.lit(0)).alias("delete_id"),
+        F.count_if("accepted").alias("entries"),
+        F.coalesce(F.min(F.when(F.col("accepted"), F.col("place"))), F.lit(0)).alias("first_place"))
+    zero = F.lit(0).cast("bigint")
+    runs = runs.unionByName(present.select(F.lit(-1).cast("bigint").alias("run"), zero.alias("deletes"), F.col("id").alias("delete_id"),
+                                           zero.alias("entries"), zero.alias("first_place")))
+    # Written, so that Spark knows the size of this side of the join.
+    starts = cut_lineage(runs.repartition(1).mapInPandas(_first_ids([] if floor is None else [floor], floor is None), RUN_STARTS))
+    appended = batch.where("accepted").join(starts, on="run").select(
+        "seq", (F.col("first_id") + F.col("place") - F.col("first_place")).alias("id"),
+        "date", "category", "description", "amount")
+    appended.write.mode("overwrite").parquet(f"{work}/appended/batch={b}")
+    deletes.write.mode("overwrite").parquet(f"{work}/tombstones/batch={b}")
+    if next_event is not None:
+        rows = spark.read.parquet(f"{work}/appended/batch={b}").select("id", "seq").unionByName(above.withColumn("seq", F.lit(-1).cast("bigint")))
+        left = rows.groupBy("id").agg(F.max("seq").alias("seq")).join(taken, "id", "left").where("deleted_at IS NULL OR deleted_at < seq")
+        later = named.where((F.col("deleted_at") >= next_event) & higher).select("id", F.lit(True).alias("named_later"))
+        left.join(later, "id", "left").select("id", F.coalesce("named_later", F.lit(False)).alias("named_later")).unionByName(
+            _floor_row(spark, floor)).write.mode("overwrite").parquet(f"{work}/largest/{b + 1}")
 
 
 def apply_events(spark: SparkSession, tables_dir: str, work: str, batch_events: int = 1_000_000,
@@ -155,7 +167,6 @@ def apply_events(spark: SparkSession, tables_dir: str, work: str, batch_events:
     Batches that an earlier call finished are skipped. ``stop_after`` ends the
     call after that many others.
     """
-    base = tables.expenses(spark, tables_dir)
     if not path_exists(spark, f"{work}/events/_SUCCESS"):
         events = replay_events(read_table(spark, tables_dir, "expense_entries"),
                                read_table(spark, tables_dir, "delete_requests"))
@@ -163,32 +174,18 @@ def apply_events(spark: SparkSession, tables_dir: str, work: str, batch_events:
         numbered.withColumn("batch", F.floor(F.col("seq") / F.lit(batch_events)).cast("bigint")) \
             .write.mode("overwrite").partitionBy("batch").parquet(f"{work}/events")
     events = spark.read.parquet(f"{work}/events")
-    # Delete counts of every batch from one aggregate (one row per batch).
-    deletes_in = {r["batch"]: r["d"] for r in events.groupBy("batch").agg(
-        F.count_if(F.col("kind") == 1).alias("d")).collect()}
-    n_batches = max(deletes_in) + 1 if deletes_in else 0
-    done_now = 0
-    for b in range(n_batches):
-        if read_text(spark, f"{work}/progress/{b}") is not None:
-            continue
+    # The first event of every batch (one row per batch).
+    first_events = {r["batch"]: r["seq"] for r in events.groupBy("batch").agg(F.min("seq").alias("seq")).collect()}
+    waiting = [b for b in sorted(first_events) if read_text(spark, f"{work}/progress/{b}") is None]
+    if not waiting:
+        return True
+    named = cut_lineage(events.where("delete_id IS NOT NULL").groupBy(F.col("delete_id").alias("id")).agg(F.max("seq").alias("deleted_at")))
+    if waiting[0] == 0:
+        _largest_stored_ids(tables.expenses(spark, tables_dir), named).write.mode("overwrite").parquet(f"{work}/largest/0")
+    for done_now, b in enumerate(waiting):
         if stop_after is not None and done_now >= stop_after:
             return False
-        done_now += 1
-        batch = events.where(F.col("batch") == b)
-        top, complete = _top_present_ids(spark, work, b, base, deletes_in.get(b, 0) + 1)
-        # One row per run: the delete that starts it, if any, and the entries accepted until the next one.
-        runs = batch.where(F.col("accepted") | F.col("delete_id").isNotNull()).groupBy("run").agg(
-            F.count("delete_id").alias("deletes"), F.coalesce(F.max("delete_id"), F.lit(0)).alias("delete_id"),
-            F.count_if("accepted").alias("entries"),
-            F.coalesce(F.min(F.when(F.col("accepted"), F.col("place"))), F.lit(0)).alias("first_place"))
-        # Written, so that Spark knows the size of this side of the join.
-        starts = cut_lineage(runs.repartition(1).mapInPandas(_first_ids(top, complete), RUN_STARTS))
-        appended = batch.where("accepted").join(starts, on="run").select(
-            "seq", (F.col("first_id") + F.col("place") - F.col("first_place")).alias("id"),
-            "date", "category", "description", "amount")
-        appended.write.mode("overwrite").parquet(f"{work}/appended/batch={b}")
-        batch.where((F.col("kind") == 1) & F.col("delete_id").isNotNull()).select(
-            F.col("delete_id").alias("id"), "seq").write.mode("overwrite").parquet(f"{work}/tombstones/batch={b}")
+        _replay_batch(spark, work, b, events.where(F.col("batch") == b), named, first_events.get(b + 1))
         write_text(spark, f"{work}/progress/{b}", "done")
     return True
 

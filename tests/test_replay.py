@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import collections
+import datetime as dt
 import random
+from decimal import Decimal
 
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tallyframe.plans import replay
+from tallyframe.sources.tables import EXPENSES_SCHEMA
 from tests import ledger_rules as rules
 
 
@@ -58,6 +62,38 @@ def test_stopped_replay_resumes_without_reapplying(spark, small_dir, scratch_dir
     assert collections.Counter(tuple(r) for r in got.collect()) == brute_force(small_dir)
 
 
+def changed_ledger(spark, d):
+    """A made-up ledger of 300 ids with 60 entries, and 240 requests that take the largest ids and some of the new ones."""
+    day = dt.datetime(2024, 1, 1)
+    at = lambda k: day + dt.timedelta(minutes=k)
+    expenses = [(i, day.date(), "Food", "x", Decimal("1.00")) for i in range(1, 301)]
+    entries = [(k, at(5 * k + 1), "1", "2.50", "2024-01-03", f"new {k}") for k in range(60)]
+    requests = [(k, at(k), str(310 - k if k % 4 else 301 - k // 8)) for k in range(240)]
+    for name, rows, schema in (
+            ("expenses", expenses, EXPENSES_SCHEMA),
+            ("expense_entries", entries, "entry_id long, submitted_at timestamp, category_no string, amount string, date string, description string"),
+            ("delete_requests", requests, "request_id long, requested_at timestamp, expense_id string")):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{d}/{name}.parquet")
+    return d
+
+
+def collected_rows(monkeypatch):
+    """The sizes of all results that the driver collects from now on."""
+    sizes = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(DataFrame, "collect", lambda self: sizes.append(len(rows := collect(self))) or rows)
+    return sizes
+
+
+def test_replay_collects_no_ids(spark, scratch_dir, monkeypatch):
+    d = changed_ledger(spark, f"{scratch_dir}/t")
+    sizes = collected_rows(monkeypatch)
+    got = replay.ledger_replay(spark, d, work_dir=f"{scratch_dir}/w", batch_events=110)
+    assert max(sizes) <= 3  # one row per batch
+    monkeypatch.undo()
+    assert collections.Counter(tuple(r) for r in got.collect()) == brute_force(d)
+
+
 def test_first_ids_follow_the_largest_id_present():
     """Random short runs, with many deletes of the largest ids, against a set of ids."""
     draw = random.Random(5)
