@@ -15,6 +15,7 @@ from tallyframe.operators import ledger, totals
 from tallyframe.plans import ledger_changes, ledger_reports, replay
 from tallyframe.sources.tables import CATEGORIES, EXPENSES_SCHEMA
 from tests import ledger_rules as rules
+from tests.test_replay import brute_force, changed_ledger, collected_rows
 
 DIRS = ["small_dir", "odd_dir"]
 
@@ -102,6 +103,16 @@ def test_roll_forward_agrees_with_the_replayed_ledger(spark, request, which, scr
     assert sorted(replay.ledger_roll_forward(spark, d, work_dir=work).collect()) == sorted(rolled.collect())
 
 
+def test_roll_forward_collects_no_ids(spark, scratch_dir, monkeypatch):
+    d = changed_ledger(spark, f"{scratch_dir}/t")
+    sizes = collected_rows(monkeypatch)
+    rolled = replay.ledger_roll_forward(spark, d, work_dir=f"{scratch_dir}/w", batch_events=110)
+    assert max(sizes) <= 3  # one row per batch
+    monkeypatch.undo()
+    kept = collections.Counter((r[1].replace(day=1), r[2]) for r in brute_force(d).elements())
+    assert {(r["month"], r["category"]): r["n_rows"] for r in rolled.collect()} == kept
+
+
 def test_totals_after_any_mix_of_changes_equal_a_fresh_sum(spark):
     draw = random.Random(8)
     made = lambda i: (i, draw.choice([None, dt.date(2024, draw.randint(1, 3), 5)]), draw.choice([None, "Food", "Books"]), "x",
