@@ -213,8 +213,12 @@ def repair_rows(expenses: DataFrame, categories=CATEGORIES) -> tuple[DataFrame,
               .when(F.col("date").isNull(), "date").when(F.col("id").isNull(), "id"))
     checked = checked.withColumn("reason", reason)
     left_out = checked.where("reason IS NOT NULL").select(*EXPENSE_COLUMNS, "reason")
-    rows = cut_lineage(checked.where("reason IS NULL").select(
-        "id", "date", F.col("_category").alias("category"), F.col("_description").alias("description"), "amount").distinct())
+    valid = cut_lineage(checked.where("reason IS NULL").select(
+        "id", "date", F.col("_category").alias("category"), F.col("_description").alias("description"), "amount"))
+    # Most ids name one row, which stays as it is: to find the others only the ids are shuffled, and only their rows are compared.
+    repeated = broadcast_if_small(cut_lineage(valid.groupBy("id").count().where("count > 1").select("id")), 10_000_000)
+    alone = valid.join(repeated, "id", "left_anti")
+    rows = cut_lineage(valid.join(repeated, "id", "left_semi").distinct())
     # The first row of an id is found by partial minima, and the others by all five columns, which no two rows share:
     # an id that a third of all rows carry is never in one task.
     fields = ["date", "category", "description", "amount"]
@@ -222,4 +226,4 @@ def repair_rows(expenses: DataFrame, categories=CATEGORIES) -> tuple[DataFrame,
     others = rows.join(first, EXPENSE_COLUMNS, "left_anti").withColumnRenamed("id", "old_id")
     largest = expenses.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     renamed = consecutive_index(others, ["old_id", *fields], name="id", start=largest + 1)
-    return first.select(*EXPENSE_COLUMNS).unionByName(renamed.select(*EXPENSE_COLUMNS)), left_out
+    return alone.select(*EXPENSE_COLUMNS).unionByName(first).unionByName(renamed.select(*EXPENSE_COLUMNS)), left_out

@@ -58,6 +58,13 @@ def test_repair_of_one_id_with_many_rows(spark):
     assert ledger.repair_rows(spark.createDataFrame([], EXPENSES_SCHEMA))[0].count() == 0
 
 
+def test_repair_leaves_rows_with_an_id_of_their_own_where_they_are(spark):
+    df = spark.createDataFrame([(i, dt.date(2024, 1, 2), "Food", "x", Decimal(1)) for i in (1, 2, 2)], EXPENSES_SCHEMA)
+    repaired, _ = ledger.repair_rows(df)
+    untouched = repaired._jdf.queryExecution().optimizedPlan().children().apply(0).toString()
+    assert "LeftAnti" in untouched and "Aggregate" not in untouched
+
+
 @pytest.mark.parametrize("which", DIRS)
 def test_limits_in_force_match_plain_rules(spark, request, which):
     d = request.getfixturevalue(which)
