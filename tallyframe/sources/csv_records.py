@@ -93,41 +93,38 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = np.frombuffer(data, np.uint8)
             ends = np.flatnonzero(((text == _LF) | (text == _CR)) & ~inside).tolist()
             pieces = [data[a:b].decode("utf-8", "replace") for a, b in zip([0, *[e + 1 for e in ends]], [*ends, len(data)])]
-            last = len(pieces) - 1
-            rows = [{"file": chunk["file"], "start": chunk["start"], "number": chunk["number"], "place": k, "record": piece,
-                     "continues": opened and k == 0, "goes_on": open_at_end and k == last, "header": False}
-                    for k, piece in enumerate(pieces) if piece and not piece.isspace() or k == 0 and opened]
-            if rows and chunk["start"] == 0 and chunk["number"] == 0:
-                rows[0]["header"] = True
-            yield pa.RecordBatch.from_pylist(rows, pa.schema(_CUT_TYPES))
+            kept = [k for k, piece in enumerate(pieces) if piece and not piece.isspace() or k == 0 and opened]
+            place = np.array(kept, np.int64)
+            every = lambda value, kind: pa.repeat(pa.scalar(value, kind), len(kept))
+            headed = chunk["start"] == 0 and chunk["number"] == 0
+            yield pa.RecordBatch.from_arrays([
+                every(chunk["file"], pa.string()), every(chunk["start"], pa.int64()), every(chunk["number"], pa.int64()), pa.array(place),
+                pa.array([pieces[k] for k in kept], pa.string()), pa.array((place == 0) & opened),
+                pa.array((place == len(pieces) - 1) & open_at_end), pa.array((np.arange(len(kept)) == 0) & headed)], names=_CUT_NAMES)
 
 
 _PLACE = "file string, start long, number long"
 _CHUNK = f"{_PLACE}, data binary, if_closed boolean, if_open boolean, then_closed boolean, then_open boolean"
 _RECORD = f"{_PLACE}, place long, record string, continues boolean, goes_on boolean, header boolean"
-_CUT_TYPES = [("file", pa.string()), ("start", pa.int64()), ("number", pa.int64()), ("place", pa.int64()), ("record", pa.string()),
-              ("continues", pa.bool_()), ("goes_on", pa.bool_()), ("header", pa.bool_())]
+_CUT_NAMES = ["file", "start", "number", "place", "record", "continues", "goes_on", "header"]
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of a CSV file or folder: _row (their order: file, start, pos), record (text) and header.
-
-    LF, CR or both end a record unless they stand in a quoted field, where they
-    stay as written. Blank lines are skipped. A quote opens a field only at its
-    start. ``header`` marks the first record of each file. A field whose quotes
-    never close goes on to the end of its file. The lines are stored once in
-    the shared folder; the result is the same however Spark divides the files.
-    """
+def _stored_chunks(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a file or folder in chunks, stored once, with the true state of the quotes where each starts and ends."""
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"), "value")
     chunks = cut_lineage(lines.mapInArrow(_chunks, _CHUNK))
     # One row for each part of a file (128 MB by default), so this stays far smaller than what is read.
     parts = cut_lineage(_opened_parts(chunks))
-    opened = chunks.join(F.broadcast(parts), ["file", "start"]).withColumn("opened", F.when(F.col("part_open"), F.col("if_open")).otherwise(F.col("if_closed")))
-    open_at_end = F.when(F.col("part_open"), F.col("then_open")).otherwise(F.col("then_closed"))
+    state = lambda closed, opened: F.when(F.col("part_open"), F.col(opened)).otherwise(F.col(closed))
+    return chunks.join(F.broadcast(parts), ["file", "start"]).select(
+        "file", "start", "number", "data", state("if_closed", "if_open").alias("opened"), state("then_closed", "then_open").alias("open_at_end"))
+
+
+def _records(chunks: DataFrame) -> DataFrame:
     cut = lambda some: some.select("file", "start", "number", "data", "opened").mapInArrow(_cut, _RECORD)
-    whole = cut(opened).where("NOT continues AND NOT goes_on")
-    pieces = cut(opened.where(F.col("opened") | open_at_end)).where("continues OR goes_on")
+    whole = cut(chunks).where("NOT continues AND NOT goes_on")
+    pieces = cut(chunks.where("opened OR open_at_end")).where("continues OR goes_on")
     order = ["start", "number", "place"]
     begun = F.count_if(~F.col("continues")).over(Window.partitionBy("file").orderBy(*order))
     joined = pieces.withColumn("begun", begun).groupBy("file", "begun").agg(
@@ -137,3 +134,25 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     joined = joined.withColumn("record", F.regexp_replace("record", r"\n\z", ""))
     place = F.struct("file", "start", (F.shiftleft("number", 32) + F.col("place")).alias("pos")).alias("_row")
     return whole.select("file", *order, "record", "header").unionByName(joined).select(place, "record", "header")
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of a CSV file or folder: _row (their order: file, start, pos), record (text) and header.
+
+    LF, CR or both end a record unless they stand in a quoted field, where they
+    stay as written. Blank lines are skipped. A quote opens a field only at its
+    start. ``header`` marks the first record of each file. A field whose quotes
+    never close goes on to the end of its file. The lines are stored once in
+    the shared folder; the result is the same however Spark divides the files.
+    """
+    return _records(_stored_chunks(spark, path))
+
+
+def read_with_header(spark: SparkSession, path: str) -> tuple[str | None, DataFrame]:
+    """The first file's header record, if there is one, and all records as :func:`read_records` gives them."""
+    chunks = _stored_chunks(spark, path)
+    # Headers stand in the first chunk of a file, so the others are cut for this only if a header goes on after it.
+    heads = chunks.where("start = 0 AND number = 0")
+    some = heads if heads.where("open_at_end").isEmpty() else chunks
+    first = _records(some).where("header").orderBy("_row").select("record").first()
+    return first and first["record"], _records(chunks)

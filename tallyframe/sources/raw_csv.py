@@ -14,8 +14,8 @@ import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.session import path_exists
-from tallyframe.sources.csv_records import read_records
+from tallyframe.session import cut_lineage, path_exists
+from tallyframe.sources.csv_records import read_with_header
 
 # Cell texts that mean "missing", as the pandas CSV reader treats them by default.
 MISSING_TOKENS = (
@@ -107,13 +107,14 @@ def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     if not path_exists(spark, path):
         raise FileNotFoundError(path)
-    records = read_records(spark, path)
-    header = records.where("header").orderBy("_row").select("record").first()
+    header, records = read_with_header(spark, path)
     if header is None:
         raise ValueError(f"{path} has no header")
-    cols = header_names(header["record"].lstrip("\ufeff"))
+    cols = header_names(header.lstrip("\ufeff"))
     schema = ", ".join(f"c{k} string" for k in range(len(cols)))
     parsed = records.where("NOT header").select("_row", F.from_csv("record", schema, PARSE_OPTIONS).alias("_c"))
-    cells = parsed.select("_row", *[missing_to_null(F.col(f"_c.c{k}")).alias(c) for k, c in enumerate(cols)])
+    # Cut and parsed once: the types come from one pass over the stored cells, the result from another.
+    stored = cut_lineage(parsed.select("_row", *[missing_to_null(F.col(f"_c.c{k}")).alias(f"c{k}") for k in range(len(cols))]))
+    cells = stored.select("_row", *[F.col(f"c{k}").alias(c) for k, c in enumerate(cols)])
     kinds = type_counts(cells, cols)
     return cells.select("_row", *[cast_cell(F.col(f"`{c}`"), kinds[c]).alias(c) for c in cols])

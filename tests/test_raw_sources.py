@@ -85,3 +85,9 @@ def test_long_quoted_field_is_parsed(spark):
                                   "file_no long, line_no long, line string")
     rows = [r for r in staff_csv.check_lines(lines).collect() if r.line_no == 1]
     assert rows[0].reason is None and rows[0].department == name.replace('""', '"')
+
+
+def test_records_are_cut_once_for_types_and_values(spark, scratch_dir):
+    df = raw_csv.read_raw_csv(spark, _write(scratch_dir, "small.csv", "age,dept\n20,Sales\n,HR\n"))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert "Relation" in plan and "MapInArrow" not in plan
