@@ -25,11 +25,11 @@ def new_expenses(stored: DataFrame, second: DataFrame) -> DataFrame:
     expense that makes up much of a ledger doesn't meet in one task.
     """
     numbered = consecutive_index(second.select(*EXPENSE_COLUMNS).distinct(), [*EXPENSE, "id"], "_place")
-    held = stored.select(*EXPENSE, "id").distinct().groupBy(*EXPENSE).agg(F.count("id").alias("_held"))
-    first = numbered.groupBy(*EXPENSE).agg(F.min("_place").alias("_first"))
+    first = cut_lineage(numbered.groupBy(*EXPENSE).agg(F.min("_place").alias("_first")))
     same = lambda a, b: [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in EXPENSE]
-    # Only expenses that both ledgers hold can lose rows.
-    known = cut_lineage(first.alias("f").join(held.alias("h"), same("f", "h")).select("f.*", "_held"))
+    # Only expenses that both ledgers hold can lose rows, so the stored rows are matched first and only those found are counted.
+    found = stored.alias("s").join(first.alias("f"), same("s", "f")).select("f.*", "s.id")
+    known = cut_lineage(found.distinct().groupBy(*EXPENSE, "_first").agg(F.count("id").alias("_held")))
     added = (numbered.alias("n").join(known.alias("k"), same("n", "k"), "left")
              .where("_held is null or _place - _first >= _held").select("n.*").drop("_place"))
     start = next_expense_id(stored).first()[0]

@@ -28,3 +28,13 @@ def test_as_many_rows_are_left_out_as_the_ledger_holds(spark):
     assert got == [(10, "new"), (11, "tea")]
     assert merging.new_expenses(stored, second.limit(0)).count() == 0
     assert [r["id"] for r in merging.new_expenses(stored.limit(0), second.where("id = 7")).collect()] == [1]
+
+
+def test_stored_rows_are_matched_before_they_are_grouped(spark, monkeypatch):
+    plans = []
+    store = merging.cut_lineage
+    monkeypatch.setattr(merging, "cut_lineage", lambda df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df))
+    one = spark.createDataFrame([(1, None, "Food", "tea", None)], SCHEMA)
+    assert merging.new_expenses(one, one).count() == 0
+    matched = [plan for plan in plans if "<=>" in plan]
+    assert matched and all("Aggregate" not in plan[plan.index("Join"):] for plan in matched)
