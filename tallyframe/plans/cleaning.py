@@ -130,7 +130,7 @@ def _encode_text(settled: _Step, order_cols: list[str], encode: str) -> tuple[_S
 
 
 def _finish(encoded: _Step, stats: dict, order_cols: list[str], missing: str, encode: str, scale_method: str,
-            export_parent: str | None, source_stem: str, run_ts: _dt.datetime) -> CleanRun:
+            export_parent: str | None, source_stem: str, run_ts: _dt.datetime, compression: str = "none") -> CleanRun:
     """Scale, export, and store the audit beside the export."""
     spark = encoded.table.sparkSession
     audit = Audit()
@@ -147,7 +147,7 @@ def _finish(encoded: _Step, stats: dict, order_cols: list[str], missing: str, en
 
     path = None
     if export_parent is not None:
-        path = csv_files.export_clean(scaled, order_cols, export_parent, source_stem, run_ts)
+        path = csv_files.export_clean(scaled, order_cols, export_parent, source_stem, run_ts, compression)
         audit.add("export", "path", text=path)
     audit.add("export", "rows", encoded.rows)
     audit.add("export", "columns", len(scaled.columns) - len(order_cols))
@@ -179,19 +179,24 @@ def clean_every_way(df: DataFrame, order_cols: list[str], export_parent: str, so
     """One run for every set of options, each with an export and an audit in a folder of its own.
 
     Steps that runs have in common are done once: the table is inspected once,
-    repeats are removed once per way of handling gaps, and text is encoded and
-    measured once for both ways of scaling.
+    repeats are removed and rows put in order once per way of handling gaps, and
+    text is encoded and measured once for both ways of scaling. As there are
+    twelve exports of the whole table, their CSV files are compressed by gzip.
     """
     run_ts = run_ts or _dt.datetime.now()
     runs = []
     loaded, counts = _inspect(df, order_cols)
     for missing in MISSING:
         settled = _settle_rows(loaded, counts, order_cols, missing)
+        # Cached in order, so that the four exports only read it.
+        ordered = settled.table.orderBy(*order_cols).persist()
+        settled = dataclasses.replace(settled, table=ordered)
         for encode in ENCODE:
             encoded, stats = _encode_text(settled, order_cols, encode)
             for scale_method in SCALE:
                 runs.append(_finish(encoded, stats, order_cols, missing, encode, scale_method,
-                                    f"{export_parent}/{missing}_{encode}_{scale_method}", source_stem, run_ts))
+                                    f"{export_parent}/{missing}_{encode}_{scale_method}", source_stem, run_ts, "gzip"))
+        ordered.unpersist()
     return runs
 
 

@@ -29,11 +29,11 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv_folder(df: DataFrame, folder: str) -> str:
+def write_csv_folder(df: DataFrame, folder: str, compression: str = "none") -> str:
     """Write ``df`` as a new headed CSV folder; refuse if ``folder`` already exists."""
     if path_exists(df.sparkSession, folder):
         raise FileExistsError(f"{folder} already exists; snapshots are never overwritten")
-    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(folder)
+    df.write.mode("errorifexists").options(**CSV_OPTIONS, compression=compression).csv(folder)
     return folder
 
 
@@ -93,13 +93,16 @@ def export_name(stem: str, run_ts: _dt.datetime) -> str:
 
 
 def export_clean(
-    df: DataFrame, order_cols: list[str], parent: str, stem: str, run_ts: _dt.datetime | None = None
+    df: DataFrame, order_cols: list[str], parent: str, stem: str, run_ts: _dt.datetime | None = None,
+    compression: str = "none",
 ) -> str:
     """Write ``df`` without its ordering columns, in their order, as ``parent/<stem>_cleaned_<time>``.
 
     The sort is a range shuffle, so part files hold consecutive key ranges
-    and their names follow the order. NaN is written as a missing cell.
-    Returns the folder written.
+    and their names follow the order; a cached table that is in this order
+    already is not shuffled again. NaN is written as a missing cell. With
+    ``compression`` (such as gzip) the part files are compressed, which CSV
+    readers tell by their names. Returns the folder written.
     """
     run_ts = run_ts or _dt.datetime.now()
     folder = f"{parent.rstrip('/')}/{export_name(stem, run_ts)}"
@@ -112,4 +115,4 @@ def export_clean(
         else:
             out_cols.append(F.col(f.name))
     ordered = df.orderBy(*order_cols).select(*out_cols)
-    return write_csv_folder(ordered, folder)
+    return write_csv_folder(ordered, folder, compression)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import gzip
 import os
 
 import pytest
@@ -101,6 +103,24 @@ def test_every_configuration_runs(spark, odd_dir, missing, encode, scale):
             assert out.where((F.col(c) < 0) | (F.col(c) > 1)).count() == 0
 
 
+def test_exports_of_every_way_share_one_sort(spark, scratch_dir, monkeypatch):
+    """Rows stored out of order come out in order, though no export shuffles the table again."""
+    df = spark.range(400).select((F.col("id") * 7 % 400).alias("_row"), (F.col("id") * 7 % 400 / 4).alias("x"),
+                                 F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("kind")).repartition(5)
+    plans, write = [], csv_files.write_csv_folder
+    monkeypatch.setattr(csv_files, "write_csv_folder", lambda rows, *args: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()) or write(rows, *args))
+    runs = cleaning.clean_every_way(df, ["_row"], scratch_dir)
+    assert len(runs) == 12 and not any("rangepartitioning" in p.split("InMemoryRelation")[0] for p in plans)
+    for run in runs:
+        lines = []
+        for path in sorted(glob.glob(f"{run.export_path}/part-*.csv.gz")):
+            with gzip.open(path, "rt", encoding="utf-8") as file:
+                lines += file.read().splitlines()[1:]
+        values = [float(line.split(",")[0]) for line in lines]
+        assert len(values) == 400 and values == sorted(values)
+
+
 def test_export_round_trip_keeps_text_and_refuses_overwrite(spark, odd_dir, scratch_dir):
     df = spark.read.parquet(f"{odd_dir}/staff_records.parquet")
     ts = dt.datetime(2025, 5, 6, 7, 8, 9)
