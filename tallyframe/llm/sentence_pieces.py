@@ -79,7 +79,7 @@ def table_of(proto: sentencepiece_model_pb2.ModelProto) -> PieceTable:
 
 
 class Codec:
-    """Encodes texts with one piece table."""
+    """Encodes texts with one piece table, and remembers the words it has met."""
 
     def __init__(self, table: PieceTable) -> None:
         self.table = table
@@ -100,6 +100,9 @@ class Codec:
         self.word = re.compile((f"{SPACE}*[{LETTERS}]+(?=[{ends}])|" if ends else "")
                                + f"{SPACE}*[^{SPACE}{alone}]+|{SPACE}+|[{alone or SPACE}]" if splits else "(?s:.+)")
 
+    def __reduce__(self) -> tuple:
+        return Codec, (self.table,)
+
     def _merged(self, text: str, stop_at: int = 1) -> list[str]:
         """The pieces that merging the best pair again and again makes of a short text, or the last ``stop_at`` of them."""
         parts = list(text)
@@ -209,17 +212,6 @@ def _forget_half(known: dict) -> None:
         del known[key]
 
 
-#: The codec that a worker process keeps, with the words it has met, for its next tasks; never more than one.
-_KEPT: list[Codec] = []
-
-
-def codec_of(table: PieceTable) -> Codec:
-    """The codec of a model; one for another model is dropped."""
-    if not _KEPT or _KEPT[0].table != table:
-        _KEPT[:] = [Codec(table)]
-    return _KEPT[0]
-
-
 def joined_text(ids: np.ndarray, piece_bytes: list[bytes], dummy_space: bool) -> str:
     """The text of piece ids, without the space that encoding put in front."""
     text = b"".join(map(piece_bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")
@@ -234,10 +226,11 @@ def _added(df: DataFrame, name: str, kind) -> tuple[DataFrame, StructType]:
 def encode(df: DataFrame, model: PieceTable, text: str = "text", to: str = "piece_ids") -> DataFrame:
     """``df`` with the piece ids of a text column; null text counts as empty. A column named ``to`` is replaced."""
     df, schema = _added(df, to, ArrayType(IntegerType()))
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    # A worker process keeps a broadcast codec, with its words, for further tasks of the job and drops it at its next other task.
+    shared = df.sparkSession.sparkContext.broadcast(Codec(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(shared.value)
+        codec = shared.value
         for batch in short_batches(batches):
             ids = [codec.encode(t or "") for t in batch.column(text).to_pylist()]
             offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)

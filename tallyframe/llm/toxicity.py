@@ -19,13 +19,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tallyframe.llm.text_arrays import NOT_LETTER, byte_runs, word_hashes
+from tallyframe.llm.text_arrays import NOT_LETTER, byte_runs, short_batches, word_hashes
 from tallyframe.session import cut_lineage
 
 #: The lexicon holds whole words and their first 4, 5, 6 and 8 bytes.
 BEGINNINGS = (4, 5, 6, 8)
 #: Writing patterns that vote: "!!", "??", letters hidden by "*", and mostly capital letters.
 N_PATTERNS = 4
+#: Votes are taken on about this many bytes of text at a time, as their arrays need some fifty times the memory.
+VOTE_BYTES = 1 << 19
 
 
 @dataclass
@@ -66,7 +68,7 @@ def _votes(column: pa.Array, lexicon: np.ndarray) -> Iterator[tuple[int, int, np
     """(first row, number of rows, row of each vote, voter of each vote); patterns follow the lexicon."""
     marked = np.zeros(1 << 16, bool)
     marked[(lexicon >> np.uint64(48)).astype(np.int64)] = True
-    for row, data, offsets in byte_runs(column):
+    for row, data, offsets in byte_runs(column, VOTE_BYTES):
         rows, hashes = _row_features(data, offsets)
         near = marked[(hashes >> np.uint64(48)).astype(np.int64)]
         rows, hashes = rows[near], hashes[near]
@@ -226,7 +228,7 @@ def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     schema = StructType([*docs.schema.fields, StructField("toxicity", DoubleType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in short_batches(batches):
             total = np.full(batch.num_rows, model.offset)
             for row, n, at, voter in _votes(batch.column("text"), model.lexicon):
                 total[row: row + n] += np.bincount(at, model.weights[voter], n)

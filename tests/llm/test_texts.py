@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -155,6 +156,19 @@ def test_pieces_equal_the_library_and_decode_back(spark, odd_texts):
     assert all(r.piece_ids == library.encode(texts[r.id] or "") and r.decoded == (texts[r.id] or "") for r in rows)
 
 
+def test_a_codec_leaves_the_worker_processes_after_its_job(spark, odd_texts):
+    def count_codecs(batches):
+        import gc
+
+        held = sum(type(x).__name__ == "Codec" for x in gc.get_objects())
+        for batch in batches:
+            yield batch.select(["id"]).set_column(0, "id", pa.array([held] * batch.num_rows, pa.int64()))
+
+    table = sentence_pieces.read_model(sentence_pieces.model_path())
+    sentence_pieces.encode(frame(spark, odd_texts), table).count()
+    assert {r.id for r in spark.range(64).repartition(8).mapInArrow(count_codecs, "id long").collect()} == {0}
+
+
 def test_licences_by_sentence_rules(spark):
     texts = [None, "", "A licence to kill.", "Foo. Licensed under the Apache License,\nVersion 2.0. Bar", "Released under the MIT License."]
     rows = license_scan.scan_licenses(frame(spark, texts)).collect()
