@@ -6,7 +6,9 @@ import collections
 import hashlib
 import random
 import re
+import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -79,6 +81,18 @@ def test_repeated_windows_match_all_windows(spark, odd_texts):
         assert rows[k].n_removed == len(gone) and rows[k].n_spans == sum(p - 1 not in gone for p in gone)
 
 
+def test_searching_one_large_group_takes_little_memory():
+    data = np.random.default_rng(5).integers(0, 256, 6_000_000, np.uint8)
+    data[3_000_000: 3_000_450] = data[600:1050]
+    repeated_windows._scales.cache_clear()
+    tracemalloc.start()
+    starts = repeated_windows.repeated_starts(data, np.arange(0, len(data) + 1, 600), 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert starts.tolist() == [*range(600, 651), *range(3_000_000, 3_000_051)]
+    assert peak < 35 * len(data)
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark):
     rows = [(k, s, " ".join("w" * (k % 90))) for k, s in enumerate((["big"] * 600 + ["tiny"] * 3 + [None] * 200 + ["z"] * 300))]
     df = spark.createDataFrame(rows, "id long, source string, text string")
