@@ -218,6 +218,16 @@ def joined_text(ids: np.ndarray, piece_bytes: list[bytes], dummy_space: bool) ->
     return text[1:] if dummy_space and text[:1] == " " else text
 
 
+def _ids(codec: Codec, texts: pa.Array) -> pa.ListArray:
+    ids = [codec.encode(t or "") for t in texts.to_pylist()]
+    offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))
+
+
+def _texts(table: PieceTable, piece_bytes: list[bytes], ids: pa.ListArray) -> pa.Array:
+    return pa.array([joined_text(x.values.to_numpy(), piece_bytes, table.dummy_space) if x.is_valid else "" for x in ids], pa.string())
+
+
 def _added(df: DataFrame, name: str, kind) -> tuple[DataFrame, StructType]:
     df = df.drop(name)
     return df, StructType([*df.schema.fields, StructField(name, kind)])
@@ -232,10 +242,7 @@ def encode(df: DataFrame, model: PieceTable, text: str = "text", to: str = "piec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = shared.value
         for batch in short_batches(batches):
-            ids = [codec.encode(t or "") for t in batch.column(text).to_pylist()]
-            offsets = np.append(0, np.cumsum([len(x) for x in ids])).astype(np.int32)
-            column = pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, _ids(codec, batch.column(text))], names=schema.names)
 
     return df.mapInArrow(run, schema)
 
@@ -248,8 +255,26 @@ def decode(df: DataFrame, model: PieceTable, ids: str = "piece_ids", to: str = "
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, of = shared.value, shared.value.piece_bytes()
         for batch in short_batches(batches):
-            texts = [joined_text(x.values.to_numpy(), of, table.dummy_space) if x.is_valid else "" for x in batch.column(ids)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, _texts(table, of, batch.column(ids))], names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def round_trip(df: DataFrame, model: PieceTable, text: str = "text") -> DataFrame:
+    """What :func:`encode` and then :func:`decode` add: ``piece_ids`` and ``decoded``.
+
+    Both are done by the same worker process; one after the other they would keep two processes for each running task.
+    """
+    df = df.drop("piece_ids", "decoded")
+    schema = StructType([*df.schema.fields, StructField("piece_ids", ArrayType(IntegerType())), StructField("decoded", StringType())])
+    shared = df.sparkSession.sparkContext.broadcast(Codec(model))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = shared.value
+        of = codec.table.piece_bytes()
+        for batch in short_batches(batches):
+            ids = _ids(codec, batch.column(text))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids, _texts(codec.table, of, ids)], names=schema.names)
 
     return df.mapInArrow(run, schema)
 
@@ -263,6 +288,6 @@ def piece_ids(spark: SparkSession, tables_dir: str, model: str | None = None) ->
     """Piece ids of every document, their number, and whether decoding them gives the text back."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     table = read_model(model_path(model))
-    return (decode(encode(docs, table), table)
+    return (round_trip(docs, table)
             .select("doc_id", F.size("piece_ids").alias("n_pieces"), (F.col("decoded") == F.col("text")).alias("round_trip"),
                     "piece_ids"))

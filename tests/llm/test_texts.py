@@ -11,6 +11,7 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyframe.llm import (chat_format, exact_dedup, license_scan, mixing, ngram_join, repeated_windows, secret_scan,
@@ -170,6 +171,16 @@ def test_pieces_equal_the_library_and_decode_back(spark, odd_texts):
     assert all(r.piece_ids == library.encode(texts[r.id] or "") and r.decoded == (texts[r.id] or "") for r in rows)
 
 
+def test_encoding_and_decoding_share_a_worker_process(spark, odd_texts, capsys):
+    table = sentence_pieces.read_model(sentence_pieces.model_path())
+    docs = frame(spark, odd_texts).withColumn("decoded", F.lit(1))
+    both = sentence_pieces.round_trip(docs, table)
+    apart = sentence_pieces.decode(sentence_pieces.encode(docs, table), table)
+    assert both.columns == apart.columns and sorted(both.collect(), key=lambda r: r.id) == sorted(apart.collect(), key=lambda r: r.id)
+    corpus_pipeline.encode_pieces(spark, docs.selectExpr("id doc_id", "text", "n source", "n lang"), "").explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_a_codec_leaves_the_worker_processes_after_its_job(spark, odd_texts):
     def count_codecs(batches):
         import gc
