@@ -52,6 +52,35 @@ def test_similarity_classes_match_all_pairs(spark, odd_texts):
     assert {r.id: (r.n_shingles, r.component_id) for r in rows} == {k: (len(s), root[k]) for k, s in enumerate(sets)}
 
 
+def test_a_crowd_of_edited_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    """Made-up copies of one text, each with edits of its own: too far from each other, but for every tenth and the next."""
+    base, texts = words(120, 5), []
+    for k in range(120):
+        copy = list(base)
+        for place in (k % 10 * 4 + 5, k * 7 % 60 + 55):
+            copy[place] = f"edit{k // 10 * 10 if k % 10 < 2 else k}"
+        if k % 10 == 1:
+            copy = texts[-1].split() + ["more"]
+        texts.append(" ".join(copy))
+    sets = [{tuple(t.split()[j:j + 5]) for j in range(len(t.split()) - 4)} for t in texts]
+    root = list(range(len(texts)))
+    for b, y in enumerate(sets):
+        for a, x in enumerate(sets[:b]):
+            if 100 * len(x & y) >= 80 * len(x | y):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    seen, verify = [], ngram_join.verify_pairs
+
+    def counted(pairs, *args):
+        seen.append(pairs.count())
+        return verify(pairs, *args)
+
+    monkeypatch.setattr(ngram_join, "verify_pairs", counted)
+    rows = ngram_join.similarity_classes(frame(spark, texts), 5, 80).collect()
+    assert {r.id: r.component_id for r in rows} == dict(enumerate(root))
+    assert 40 < len(set(root)) < len(texts) and sum(seen) < 10 * len(texts)
+
+
 def test_near_copies_leave_other_texts_of_the_same_id(spark):
     base, other = " ".join(words(60, 1)), " ".join(words(60, 2))
     rows = [(7, base), (9, base + " end"), (9, other), (8, other + " end"), (None, base + " stop"), (3, None), (4, "")]

@@ -58,3 +58,17 @@ def test_text_files_are_replaced_whole(spark, scratch_dir):
         assert session.read_text(spark, path) == text
     fs, folder = session.fs_path(spark, f"{scratch_dir}/progress")
     assert [f.getPath().getName() for f in fs.listStatus(folder)] == ["0"]
+
+
+def test_settled_keeps_the_result_and_removes_what_led_to_it(spark):
+    earlier = session.cut_lineage(spark.range(3))
+    steps = []
+
+    def make():
+        steps.append(session.cut_lineage(earlier.selectExpr("id + 1 AS id")))
+        return steps[0].where("id > 1")
+
+    result = session.settled(make)
+    assert sorted(r.id for r in result.collect()) == [2, 3] and earlier.count() == 3
+    folder = steps[0].inputFiles()[0].rsplit("/", 1)[0]
+    assert not session.path_exists(spark, folder)
